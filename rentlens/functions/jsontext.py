@@ -33,7 +33,11 @@ def is_json_object(text: Column, allow_non_numeric: bool = True) -> Column:
     With ``allow_non_numeric`` the bare tokens NaN and Infinity count as numbers,
     as producers of listing messages write them.
     """
-    probe = F.regexp_replace(text, _NON_NUMERIC_TOKEN, "null") if allow_non_numeric else text
+    if allow_non_numeric:
+        tokens = text.contains("NaN") | text.contains("Infinity")
+        probe = F.when(tokens, F.regexp_replace(text, _NON_NUMERIC_TOKEN, "null")).otherwise(text)
+    else:
+        probe = text
     parsed = F.try_parse_json(probe)
     return F.coalesce(
         parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT") & _closes_where_it_opens(text),
