@@ -78,3 +78,60 @@ def stamp_batch_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
         iso_date(F.col("batch_ts")).alias("batch_date"),
         F.current_timestamp().alias("spark_processed_at"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs above return.
+
+GATE_FLAGS_SQL = """
+SELECT *,
+       coalesce(CAST(surface AS DOUBLE), 0) > 10 AND coalesce(CAST(surface AS DOUBLE), 0) <= 500 AS surface_ok,
+       isnan(coalesce(price, 0)) OR (coalesce(price, 0) > 0 AND coalesce(price, 0) <= 5000000) AS price_ok
+FROM listing_feed
+"""
+
+QUALITY_GATE_SQL = f"""
+SELECT seq, surface_ok AND price_ok AS is_valid FROM ({GATE_FLAGS_SQL})
+"""
+
+REJECTED_LISTINGS_SQL = f"""
+SELECT seq, id, code_insee, surface, price,
+       CASE WHEN NOT surface_ok AND NOT price_ok THEN 'both' WHEN NOT surface_ok THEN 'surface' ELSE 'price' END
+         AS reason
+FROM ({GATE_FLAGS_SQL})
+WHERE NOT (surface_ok AND price_ok)
+"""
+
+QUALITY_COUNTS_SQL = f"""
+SELECT batch_ts, count(*) AS n_raw, count(*) FILTER (WHERE surface_ok AND price_ok) AS n_valid,
+       count(*) FILTER (WHERE NOT (surface_ok AND price_ok)) AS n_rejected
+FROM ({GATE_FLAGS_SQL})
+GROUP BY batch_ts
+"""
+
+MARKET_TRENDS_SQL = f"""
+SELECT ville, CAST(try_strptime(batch_date, '%Y-%m-%d') AS DATE) AS date_jour,
+       avg(price / surface) AS prix_m2_moyen, CAST(count(*) AS INTEGER) AS nb_annonces
+FROM ({GATE_FLAGS_SQL})
+WHERE surface_ok AND price_ok AND ville IS NOT NULL AND try_strptime(batch_date, '%Y-%m-%d') IS NOT NULL
+GROUP BY 1, 2
+"""
+
+RISK_COVERAGE_SQL = """
+SELECT l.batch_ts, count(*) AS n_listings, count(*) FILTER (WHERE r.code_insee IS NULL) AS n_without_risk
+FROM listing_feed l
+LEFT JOIN (SELECT DISTINCT code_insee FROM commune_risks WHERE length(code_insee) > 0) r
+  ON l.code_insee = r.code_insee
+GROUP BY l.batch_ts
+"""
+
+BATCH_INPUTS_SQL = """
+WITH l AS (
+  SELECT batch_ts, count(*) AS n_listings,
+         count(*) FILTER (WHERE price IS NOT NULL AND NOT isnan(price) AND price > 0) AS n_enriched
+  FROM listing_feed GROUP BY batch_ts),
+r AS (SELECT DISTINCT batch_ts FROM batch_rates)
+SELECT coalesce(l.batch_ts, r.batch_ts) AS batch_ts, coalesce(l.n_listings, 0) AS n_listings,
+       r.batch_ts IS NOT NULL AS has_rate, coalesce(l.n_enriched, 0) AS n_enriched,
+       coalesce(l.n_listings, 0) > 0 AND r.batch_ts IS NOT NULL AND coalesce(l.n_enriched, 0) > 0 AS ok
+FROM l FULL OUTER JOIN r ON l.batch_ts = r.batch_ts
+"""

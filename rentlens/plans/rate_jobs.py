@@ -28,3 +28,13 @@ def attach_batch_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = read_table(spark, tables_dir, "listing_feed").select("seq", "batch_ts")
     rates = read_table(spark, tables_dir, "batch_rates")
     return attach_rate(feed, rates).select("seq", "batch_ts", "taux_nominal_20ans", "has_rate")
+
+
+# Reference SQL (DuckDB) stating what the batch-rate job returns.
+
+BATCH_RATE_SQL = """
+SELECT l.seq, l.batch_ts, coalesce(r.rate, 4.5) AS taux_nominal_20ans, r.batch_ts IS NOT NULL AS has_rate
+FROM listing_feed l
+LEFT JOIN (SELECT batch_ts, max(taux_nominal_20ans) AS rate FROM batch_rates GROUP BY batch_ts) r
+  ON l.batch_ts = r.batch_ts
+"""
