@@ -14,9 +14,8 @@ def stage_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every batch of the feed under its batch id; one row of counts per staged batch."""
     root = run_folder(spark, "staged_batches")
     listings = read_table(spark, tables_dir, "listing_feed")
-    staging.stage_batches(listings, read_table(spark, tables_dir, "commune_risks"),
-                          read_table(spark, tables_dir, "batch_rates"), listings.select("batch_ts"), root)
-    return staging.staged_counts(spark, root)
+    return staging.stage_batches(listings, read_table(spark, tables_dir, "commune_risks"),
+                                 read_table(spark, tables_dir, "batch_rates"), listings.select("batch_ts"), root)
 
 
 def write_enriched_json(spark: SparkSession, tables_dir: str) -> DataFrame:

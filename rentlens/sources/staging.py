@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.timefmt import batch_id
 from rentlens.schemas import LISTING_FIELDS, RATE_FIELDS, RISK_FIELDS
+from rentlens.sources.fs import path_exists
 
 INPUTS = ["listings", "risks", "rates"]
 
@@ -46,29 +47,46 @@ def staged_lines(listings: DataFrame, risks: DataFrame, rates: DataFrame, batche
     return present.unionByName(missing).withColumn("batch_id", F.concat(F.lit("batch_"), batch_id(F.col("batch_ts"))))
 
 
-def stage_batches(listings: DataFrame, risks: DataFrame, rates: DataFrame, batches: DataFrame, root: str) -> None:
-    """Write (or replace) the staged inputs of every batch in ``batches``."""
-    lines = staged_lines(listings, risks, rates, batches)
+def stage_batches(listings: DataFrame, risks: DataFrame, rates: DataFrame, batches: DataFrame, root: str) -> DataFrame:
+    """Write (or replace) the staged inputs of every batch in ``batches``; returns their counts.
+
+    The lines are computed once and kept while they are written and counted.
+    A new staging root is written with a plain append; an existing one with
+    dynamic partition overwrite, which replaces exactly the batches written.
+    """
+    lines = staged_lines(listings, risks, rates, batches).select("batch_id", "input", "value")
+    spark = lines.sparkSession
     # An explicit partition count keeps adaptive execution from merging the
     # write into a few tasks: the cost here is per file, so it needs every core.
-    writers = lines.sparkSession.sparkContext.defaultParallelism
-    (lines.repartition(writers, "batch_id")
-     .select("batch_id", "input", "value")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id", "input").text(root))
-
-
-def read_staged(spark: SparkSession, root: str) -> DataFrame:
-    """Staged lines with their batch_id and input, blank lines included."""
-    return spark.read.text(root)
+    writers = spark.sparkContext.defaultParallelism
+    staged = lines.repartition(writers, "batch_id").persist()
+    try:
+        writer = staged.write.partitionBy("batch_id", "input")
+        if path_exists(spark, root):
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        else:
+            writer = writer.mode("append")
+        writer.text(root)
+        return line_counts(staged).checkpoint()
+    finally:
+        staged.unpersist()
 
 
-def staged_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per staged batch: listings and risk rows staged, and whether it has a rate record."""
-    lines = read_staged(spark, root)
+def line_counts(lines: DataFrame) -> DataFrame:
+    """Per batch: listing and risk records and whether a rate record is present."""
     record = F.length(F.trim("value")) > 0
     return lines.groupBy("batch_id").agg(
         F.count_if((F.col("input") == "listings") & record).alias("n_listings"),
         F.count_if((F.col("input") == "risks") & record).alias("n_risks"),
         F.coalesce(F.max(F.when(F.col("input") == "rates", F.col("value") != "{}")), F.lit(False)).alias("has_rate"),
     )
+
+
+def read_staged(spark: SparkSession, root: str) -> DataFrame:
+    """Staged lines with their batch_id and input, blank lines included."""
+    return spark.read.text(root)
+
+
+def staged_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per staged batch, read back from the staging root."""
+    return line_counts(read_staged(spark, root))
