@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Bare non-numeric number tokens (NaN, Infinity) in value position.
 _NON_NUMERIC_TOKEN = r"(?<=[:\[,]\s{0,16})-?(?:NaN|Infinity)(?=\s*[,}\]])"
@@ -27,33 +27,50 @@ def is_json_value(text: Column) -> Column:
     return F.coalesce(F.try_parse_json(text).isNotNull() & _closes_where_it_opens(text), F.lit(False))
 
 
+def _without_non_numeric(text: Column) -> Column:
+    """The text with bare NaN / Infinity tokens read as null, for parsers that reject them."""
+    tokens = text.contains("NaN") | text.contains("Infinity")
+    return F.when(tokens, F.regexp_replace(text, _NON_NUMERIC_TOKEN, "null")).otherwise(text)
+
+
 def is_json_object(text: Column, allow_non_numeric: bool = True) -> Column:
     """True iff the text is exactly one complete JSON object.
 
     With ``allow_non_numeric`` the bare tokens NaN and Infinity count as numbers,
-    as producers of listing messages write them.
+    as producers of listing messages write them. Objects with repeated keys
+    count (the last value wins), which the Variant parser refuses, so those
+    fall back to Jackson's key scan.
     """
-    if allow_non_numeric:
-        tokens = text.contains("NaN") | text.contains("Infinity")
-        probe = F.when(tokens, F.regexp_replace(text, _NON_NUMERIC_TOKEN, "null")).otherwise(text)
-    else:
-        probe = text
+    probe = _without_non_numeric(text) if allow_non_numeric else text
     parsed = F.try_parse_json(probe)
-    return F.coalesce(
-        parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT") & _closes_where_it_opens(text),
-        F.lit(False),
-    )
+    complete = F.when(parsed.isNotNull(), F.schema_of_variant(parsed).startswith("OBJECT")) \
+        .otherwise(F.json_object_keys(probe).isNotNull())
+    return F.coalesce(complete & _closes_where_it_opens(text), F.lit(False))
 
 
-def decode_object(text: Column, schema: StructType) -> Column:
+def decode_object(text: Column, schema: StructType, strings_take_any_value: bool = True) -> Column:
     """Decode one JSON object into a struct of ``schema``; anything else gives all-null fields.
 
-    A field that is absent, null or of another type is null; a string field takes
-    the JSON text of a non-string value. Extra members are ignored.
+    A field that is absent, null or of another JSON type is null: numbers and
+    booleans must not arrive as strings (a quoted "NaN" is a string), and
+    with ``strings_take_any_value`` a string field takes the JSON text of a
+    non-string value, else only a JSON string. Extra members are ignored.
     """
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    probe = _without_non_numeric(text)
+    parsed = F.try_parse_json(probe)
+    raw = F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    fields = []
+    for f in schema.fields:
+        kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{f.name}", "variant"))
+        value = raw[f.name]
+        if isinstance(f.dataType, StringType):
+            if not strings_take_any_value:
+                value = F.when(kind.isNull() | (kind == "STRING"), value)
+        else:
+            value = F.when(kind.isNull() | (kind != "STRING"), value)
+        fields.append(value.alias(f.name))
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(is_json_object(text), parsed).otherwise(nulls)
+    return F.when(is_json_object(text), F.struct(*fields)).otherwise(nulls)
 
 
 def utf8(binary: Column) -> Column:

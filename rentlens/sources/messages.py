@@ -102,7 +102,7 @@ def decode_risks(messages: DataFrame) -> DataFrame:
 
 def decode_rates(messages: DataFrame, default_nominal: float | None = 4.5) -> DataFrame:
     """Typed rate records of the rates topic; a missing nominal rate becomes the scoring default."""
-    rate = decode_object(utf8(F.col("value")), RATE_SCHEMA)
+    rate = decode_object(utf8(F.col("value")), RATE_SCHEMA, strings_take_any_value=False)
     out = messages.filter(F.col("topic") == RATES_TOPIC).select(
         "partition", "offset", rate.alias("_v"), utf8(F.col("value")).alias("_text"),
     ).select("partition", "offset", *[F.col(f"_v.{c}").alias(c) for c in RATE_FIELDS],

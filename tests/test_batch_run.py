@@ -1,6 +1,5 @@
 """The set-based hourly run equals running the batches one after another (a plain Python loop)."""
 
-import json
 import math
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -8,55 +7,13 @@ import pandas as pd
 import pytest
 
 from compare import tolerant_equal
+from reference_rules import outcome, seismic, summarize
 from rentlens.functions.html import index_rate_of_page
 from rentlens.plans.batch_jobs import hourly_batch_run
 
 UUID_HEX = set("0123456789abcdefABCDEF")
 
 
-def _strict_json(text):
-    def bad_constant(name):
-        raise ValueError(name)
-    return json.loads(text, parse_constant=bad_constant)
-
-
-def outcome(status, body):
-    if status != 200 or body is None or body == "":
-        return "error"
-    try:
-        doc = _strict_json(body)
-    except ValueError:
-        return "error"
-    if not isinstance(doc, dict):
-        return "no_data"
-    data = doc.get("data")
-    if data is None or data is False or data == 0 or data == "" or data == [] or data == {}:
-        return "no_data"
-    if isinstance(data, list) and all(isinstance(e, dict) for e in data):
-        return "ok"
-    return "error"
-
-
-def seismic(raw):
-    if isinstance(raw, bool):
-        return 0
-    if isinstance(raw, int):
-        return max(0, min(raw, 5))
-    if isinstance(raw, str):
-        parts = raw.split()
-        if parts and parts[0].lstrip("+-").isascii() and parts[0].lstrip("+-").isdigit() \
-                and parts[0].count("+") + parts[0].count("-") <= 1 and parts[0][0] in "+-0123456789":
-            return max(0, min(int(parts[0]), 5))
-    return 0
-
-
-def summarize(body):
-    data = _strict_json(body)["data"]
-    return (any(e.get("libelle_risque_long") == "Inondation" for e in data),
-            any(e.get("libelle_risque_long") == "Industriel" for e in data),
-            seismic(data[0].get("classement_sismique")))
-
-
 def half_up(x):
     return float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
 
