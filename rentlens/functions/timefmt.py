@@ -28,3 +28,10 @@ def hour_start_utc(ts: Column) -> Column:
     micros = F.unix_micros(ts)
     hour = F.lit(3_600_000_000)
     return F.timestamp_micros(micros - F.pmod(micros, hour))
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """The zone-less UTC wall-clock time of an instant, whatever the session time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = (F.unix_micros(ts) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)

@@ -68,3 +68,20 @@ def keep_priced(df: DataFrame) -> DataFrame:
 
 def row_count(df: DataFrame, name: str = "n") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
+
+
+class MissingBatchInputs(ValueError):
+    """A strict scoring run met a batch without listings, without a rate, or with nothing to score."""
+
+
+def enforce_batch_inputs(per_batch: DataFrame, strict: bool = True) -> DataFrame:
+    """The batches that may be scored, from a frame of (batch_ts, ..., ok).
+
+    Strict: raise on the earliest batch that is not ok (one bounded action
+    that fetches a single row). Lenient: those batches are simply left out.
+    """
+    if strict:
+        first_bad = per_batch.filter(~F.col("ok")).orderBy("batch_ts").limit(1).collect()
+        if first_bad:
+            raise MissingBatchInputs(f"batch {first_bad[0]['batch_ts']} lacks inputs: {first_bad[0].asDict()}")
+    return per_batch.filter(F.col("ok"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +32,40 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/rentlens/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+
+    Used where a result is read several times while the tables it came from
+    change (a load counts its candidates after appending them), so every read
+    sees the same rows. Executors may be lost: the checkpoint is a reliable
+    copy on shared storage, not a local one.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def cluster_settings(total_cores: int, input_bytes: int, target_partition_bytes: int = 256 << 20,
+                     broadcast_bytes: int = 64 << 20) -> dict[str, str]:
+    """Session settings sized for a cluster and an input size.
+
+    Shuffle partitions start at about ``target_partition_bytes`` of input each
+    (at least two per core); adaptive execution then merges small ones and
+    splits skewed ones, such as a commune holding a large share of listings.
+    Tables whose estimated size is under ``broadcast_bytes`` are broadcast;
+    larger ones fall back to sort-merge joins.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 512 << 20)),
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+    }

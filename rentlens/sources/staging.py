@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.timefmt import batch_id
 from rentlens.schemas import LISTING_FIELDS, RATE_FIELDS, RISK_FIELDS
+from rentlens.session import materialize
 from rentlens.sources.fs import path_exists
 
 INPUTS = ["listings", "risks", "rates"]
@@ -67,7 +68,7 @@ def stage_batches(listings: DataFrame, risks: DataFrame, rates: DataFrame, batch
         else:
             writer = writer.mode("append")
         writer.text(root)
-        return line_counts(staged).checkpoint()
+        return materialize(line_counts(staged))
     finally:
         staged.unpersist()
 

@@ -201,3 +201,39 @@ def test_staging_replaces_one_batch(spark, scratch):
                           listings.filter(F.col("batch_ts") == ts2).select("batch_ts"), root)
     counts = {r.batch_id: (r.n_listings, r.n_risks, r.has_rate) for r in staging.staged_counts(spark, root).collect()}
     assert counts == {"batch_20250101_010000": (1, 1, False), "batch_20250101_020000": (1, 0, True)}
+
+
+def test_strict_batch_inputs_raise_on_first_bad_batch(spark):
+    import pytest
+
+    from rentlens.operators.quality import MissingBatchInputs, enforce_batch_inputs
+    per_batch = spark.createDataFrame([(dt.datetime(2025, 1, 1, 2), True), (dt.datetime(2025, 1, 1, 5), False),
+                                       (dt.datetime(2025, 1, 1, 3), False)], "batch_ts timestamp_ntz, ok boolean")
+    with pytest.raises(MissingBatchInputs, match="2025-01-01 03:00:00"):
+        enforce_batch_inputs(per_batch, strict=True)
+    assert enforce_batch_inputs(per_batch, strict=False).count() == 1
+
+
+def test_inconsistent_rate_raises_or_is_set_aside(spark):
+    import pytest
+
+    from rentlens.operators.rates import check_rates, derive_rate_record
+    pages = spark.createDataFrame([(1, 3.0, dt.datetime(2025, 1, 1)), (2, 17.0, dt.datetime(2025, 1, 1))],
+                                  "page_id long, index_rate double, fetched_at timestamp_ntz")
+    rates = derive_rate_record(pages)
+    ok, bad = check_rates(rates, on_error="split")
+    assert [r.page_id for r in ok.collect()] == [1] and [r.page_id for r in bad.collect()] == [2]
+    checked = check_rates(rates, on_error="raise")
+    with pytest.raises(Exception, match="inconsistent rates"):
+        checked.collect()
+
+
+def test_market_trends_replace_recomputed_days(spark, scratch):
+    target = f"{scratch}/warehouse_trends"
+    warehouse.create_if_absent(spark, target)
+    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    schema = "ville string, date_jour date, prix_m2_moyen double, nb_annonces int"
+    warehouse.write_market_trends(spark, target, spark.createDataFrame([("A", d1, 1.0, 1), ("B", d2, 2.0, 2)], schema))
+    warehouse.write_market_trends(spark, target, spark.createDataFrame([("C", d2, 3.0, 3)], schema))
+    got = {(r.ville, r.date_jour) for r in warehouse.read_table(spark, target, "agg_market_trends").collect()}
+    assert got == {("A", d1), ("C", d2)}
