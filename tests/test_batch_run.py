@@ -135,3 +135,26 @@ def test_risk_state_as_of_batch_end(spark, data_root):
         want = latest_risk(ok, row.code_insee, pd.Timestamp(row._end))
         got = None if row.r is None else (row.r.risque_inondation, row.r.risque_industriel, row.r.risque_sismique)
         assert got == want, row
+
+
+def test_batch_run_into_warehouse_is_idempotent(spark, data_root, scratch):
+    from rentlens.plans.batch_jobs import hourly_batch_run, run_batches_into
+    from rentlens.schemas import FACT_FIELDS
+    from rentlens.sources import warehouse
+    from rentlens.sources.tables import read_table
+
+    tables = f"{data_root}/sf0.001"
+    target = f"{scratch}/batch_run_warehouse"
+    warehouse.create_if_absent(spark, target)
+    read_table(spark, tables, "loaded_facts").select(*FACT_FIELDS).write.mode("append") \
+        .parquet(warehouse.table_location(target, "fact_listings"))
+    args = [read_table(spark, tables, t) for t in ("listing_feed", "risk_replies", "rate_snapshots")]
+    first = run_batches_into(spark, *args, target, f"{scratch}/batch_run_reports")
+    facts = warehouse.read_table(spark, target, "fact_listings")
+    want = hourly_batch_run(spark, tables)
+    assert facts.count() == want.count() and facts.exceptAll(want).count() == 0
+    assert first.agg({"inserted": "sum"}).first()[0] == want.count() - read_table(spark, tables, "loaded_facts").count()
+    again = run_batches_into(spark, *args, target, f"{scratch}/batch_run_reports")
+    assert again.agg({"inserted": "sum"}).first()[0] == 0
+    assert warehouse.read_table(spark, target, "fact_listings").count() == want.count()
+    assert spark.read.parquet(f"{scratch}/batch_run_reports/rejected").count() > 0
