@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
 # Bare non-numeric number tokens (NaN, Infinity) in value position.
 _NON_NUMERIC_TOKEN = r"(?<=[:\[,]\s{0,16})-?(?:NaN|Infinity)(?=\s*[,}\]])"
@@ -36,41 +36,52 @@ def _without_non_numeric(text: Column) -> Column:
 def is_json_object(text: Column, allow_non_numeric: bool = True) -> Column:
     """True iff the text is exactly one complete JSON object.
 
-    With ``allow_non_numeric`` the bare tokens NaN and Infinity count as numbers,
-    as producers of listing messages write them. Objects with repeated keys
-    count (the last value wins), which the Variant parser refuses, so those
-    fall back to Jackson's key scan.
+    One streaming pass of Jackson over the text (its top-level keys), plus a
+    check that nothing trails the object. With ``allow_non_numeric`` the bare
+    tokens NaN and Infinity count as numbers, as producers of listing
+    messages write them. Repeated keys are allowed (the last value wins).
     """
     probe = _without_non_numeric(text) if allow_non_numeric else text
-    parsed = F.try_parse_json(probe)
-    complete = F.when(parsed.isNotNull(), F.schema_of_variant(parsed).startswith("OBJECT")) \
-        .otherwise(F.json_object_keys(probe).isNotNull())
-    return F.coalesce(complete & _closes_where_it_opens(text), F.lit(False))
+    return F.coalesce(F.json_object_keys(probe).isNotNull() & _closes_where_it_opens(text), F.lit(False))
 
 
-def decode_object(text: Column, schema: StructType, strings_take_any_value: bool = True) -> Column:
-    """Decode one JSON object into a struct of ``schema``; anything else gives all-null fields.
+def _member_starts_with(text: Column, name: str, pattern: str) -> Column:
+    return text.rlike(f'"{name}"\\s*:\\s*{pattern}')
 
-    A field that is absent, null or of another JSON type is null: numbers and
-    booleans must not arrive as strings (a quoted "NaN" is a string), and
-    with ``strings_take_any_value`` a string field takes the JSON text of a
-    non-string value, else only a JSON string. Extra members are ignored.
+
+def with_decoded(df: DataFrame, text: Column, schema: StructType, out: str,
+                 strings_take_any_value: bool = True) -> DataFrame:
+    """Adds ``out``: the JSON object in ``text`` decoded into a struct of ``schema``.
+
+    Anything but one complete JSON object gives all-null fields. A field that
+    is absent, null or of another JSON type is null. The JSON reader already
+    refuses mistyped integers, booleans and numbers, except a quoted "NaN" or
+    "Infinity", which it reads as a double: such a value is kept only when
+    written as a bare token. With ``strings_take_any_value`` a string field
+    takes the JSON text of a non-string value, else only a JSON string.
+
+    The text is parsed once into its own column before the fields are picked,
+    so the parse is not repeated for every field.
     """
-    probe = _without_non_numeric(text)
-    parsed = F.try_parse_json(probe)
-    raw = F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    staged = df.withColumn("_json_text", text)
+    staged = staged.withColumns({
+        "_json_raw": F.from_json(F.col("_json_text"), schema, {"mode": "PERMISSIVE"}),
+        "_json_ok": is_json_object(F.col("_json_text")),
+    })
+    raw, body = F.col("_json_raw"), F.col("_json_text")
     fields = []
     for f in schema.fields:
-        kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{f.name}", "variant"))
         value = raw[f.name]
-        if isinstance(f.dataType, StringType):
-            if not strings_take_any_value:
-                value = F.when(kind.isNull() | (kind == "STRING"), value)
-        else:
-            value = F.when(kind.isNull() | (kind != "STRING"), value)
+        if isinstance(f.dataType, StringType) and not strings_take_any_value:
+            value = F.when(value.isNull() | _member_starts_with(body, f.name, '"'), value)
+        elif isinstance(f.dataType, (DoubleType, FloatType)):
+            special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+            bare = _member_starts_with(body, f.name, "-?(?:NaN|Infinity)")
+            value = F.when(value.isNull() | ~special | bare, value)
         fields.append(value.alias(f.name))
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(is_json_object(text), F.struct(*fields)).otherwise(nulls)
+    decoded = F.when(F.col("_json_ok"), F.struct(*fields)).otherwise(nulls)
+    return staged.withColumn(out, decoded).drop("_json_text", "_json_raw", "_json_ok")
 
 
 def utf8(binary: Column) -> Column:

@@ -12,18 +12,25 @@ RISK_VALUES = ["risque_inondation", "risque_industriel", "risque_sismique"]
 RISK_DEFAULTS = {"risque_inondation": False, "risque_industriel": False, "risque_sismique": 0}
 
 
-def reply_outcome(status: Column, body: Column) -> Column:
-    """ok, no_data or error for one risk-service reply.
+def triage_replies(replies: DataFrame) -> DataFrame:
+    """Adds ``outcome`` to each reply: ok, no_data or error.
 
     error: status other than 200, or a body that is null, empty or not valid
     JSON. no_data: the body is not an object, or its data member is absent or
     empty-like (null, false, 0, "", [], {}). ok: data is a non-empty array of
-    objects only. Any other data value is an error.
+    objects only. Any other data value is an error. The body is parsed once
+    into a Variant column; the checks then read that column.
     """
-    doc = F.try_parse_json(body)
-    data = F.try_variant_get(doc, "$.data", "variant")
-    kind = F.schema_of_variant(data)
-    items = F.try_variant_get(data, "$", "array<variant>")
+    parsed = replies.withColumns({
+        "_doc": F.try_parse_json(F.col("body")),
+        "_valid": is_json_value(F.col("body")),
+    }).withColumn("_data", F.try_variant_get(F.col("_doc"), "$.data", "variant"))
+    typed = parsed.withColumns({
+        "_kind": F.schema_of_variant(F.col("_data")),
+        "_items": F.try_variant_get(F.col("_data"), "$", "array<variant>"),
+        "_is_object": F.schema_of_variant(F.col("_doc")).startswith("OBJECT"),
+    })
+    data, kind, items = F.col("_data"), F.col("_kind"), F.col("_items")
     empty_like = (
         data.isNull()
         | (kind == "VOID")
@@ -34,18 +41,15 @@ def reply_outcome(status: Column, body: Column) -> Column:
         | (kind == "OBJECT<>")
     )
     all_objects = F.forall(items, lambda x: F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False)))
-    return (
-        F.when((status != 200) | status.isNull() | ~is_json_value(body), "error")
-        .when(~F.schema_of_variant(doc).startswith("OBJECT"), "no_data")
+    status = F.col("status")
+    outcome = (
+        F.when((status != 200) | status.isNull() | ~F.col("_valid"), "error")
+        .when(~F.col("_is_object"), "no_data")
         .when(empty_like, "no_data")
         .when(kind.startswith("ARRAY") & (F.size(items) > 0) & all_objects, "ok")
         .otherwise("error")
     )
-
-
-def triage_replies(replies: DataFrame) -> DataFrame:
-    """Adds ``outcome`` to each reply."""
-    return replies.withColumn("outcome", reply_outcome(F.col("status"), F.col("body")))
+    return typed.withColumn("outcome", outcome).drop("_doc", "_valid", "_data", "_kind", "_items", "_is_object")
 
 
 def summarize_replies(replies: DataFrame) -> DataFrame:

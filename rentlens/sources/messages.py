@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.functions.jsontext import decode_object, is_json_object, utf8
+from rentlens.functions.jsontext import is_json_object, utf8, with_decoded
 from rentlens.schemas import LISTING_FIELDS, LISTING_SCHEMA, RATE_FIELDS, RATE_SCHEMA, RISK_FIELDS, RISK_SCHEMA
 
 LISTINGS_TOPIC = "raw-listings"
@@ -84,29 +84,28 @@ def decode_listings(messages: DataFrame) -> DataFrame:
 
     The broker time is kept as ``broker_timestamp``, beside the listing's own ``timestamp``.
     """
-    listing = decode_object(utf8(F.col("value")), LISTING_SCHEMA)
-    return messages.filter(F.col("topic") == LISTINGS_TOPIC).select(
-        "partition", "offset", utf8(F.col("key")).alias("key"), listing.alias("_v"),
-        F.col("timestamp").alias("broker_timestamp"),
-    ).select("partition", "offset", "key", *[F.col(f"_v.{c}").alias(c) for c in LISTING_FIELDS], "broker_timestamp")
+    listings = messages.filter(F.col("topic") == LISTINGS_TOPIC)
+    decoded = with_decoded(listings, utf8(F.col("value")), LISTING_SCHEMA, "_v")
+    return decoded.select(
+        "partition", "offset", utf8(F.col("key")).alias("key"),
+        *[F.col(f"_v.{c}").alias(c) for c in LISTING_FIELDS], F.col("timestamp").alias("broker_timestamp"),
+    )
 
 
 def decode_risks(messages: DataFrame) -> DataFrame:
-    """Typed risk rows of the risks topic, no defaults filled."""
-    risk = decode_object(utf8(F.col("value")), RISK_SCHEMA)
-    return messages.filter(F.col("topic") == RISKS_TOPIC).select(
-        "partition", "offset", risk.alias("_v"), utf8(F.col("value")).alias("_text"),
-    ).select("partition", "offset", *[F.col(f"_v.{c}").alias(c) for c in RISK_FIELDS],
-             is_json_object(F.col("_text")).alias("_complete"))
+    """Typed risk rows of the risks topic, no defaults filled; ``_complete`` marks whole JSON objects."""
+    risks = messages.filter(F.col("topic") == RISKS_TOPIC).withColumn("_text", utf8(F.col("value")))
+    decoded = with_decoded(risks, F.col("_text"), RISK_SCHEMA, "_v")
+    return decoded.select("partition", "offset", *[F.col(f"_v.{c}").alias(c) for c in RISK_FIELDS],
+                          is_json_object(F.col("_text")).alias("_complete"))
 
 
 def decode_rates(messages: DataFrame, default_nominal: float | None = 4.5) -> DataFrame:
     """Typed rate records of the rates topic; a missing nominal rate becomes the scoring default."""
-    rate = decode_object(utf8(F.col("value")), RATE_SCHEMA, strings_take_any_value=False)
-    out = messages.filter(F.col("topic") == RATES_TOPIC).select(
-        "partition", "offset", rate.alias("_v"), utf8(F.col("value")).alias("_text"),
-    ).select("partition", "offset", *[F.col(f"_v.{c}").alias(c) for c in RATE_FIELDS],
-             is_json_object(F.col("_text"), allow_non_numeric=False).alias("_complete"))
+    rates = messages.filter(F.col("topic") == RATES_TOPIC).withColumn("_text", utf8(F.col("value")))
+    decoded = with_decoded(rates, F.col("_text"), RATE_SCHEMA, "_v", strings_take_any_value=False)
+    out = decoded.select("partition", "offset", *[F.col(f"_v.{c}").alias(c) for c in RATE_FIELDS],
+                         is_json_object(F.col("_text"), allow_non_numeric=False).alias("_complete"))
     if default_nominal is not None:
         out = out.withColumn("taux_nominal_20ans", F.coalesce("taux_nominal_20ans", F.lit(default_nominal)))
     return out
