@@ -10,7 +10,7 @@ Two rounding behaviours exist:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rentlens.functions.finance import (
@@ -80,3 +80,27 @@ def enrich(listings: DataFrame, risks: DataFrame, batch_rates: DataFrame,
     if params.rounding == "final":
         stamps["batch_date"] = iso_date(F.col("batch_ts"))
     return scored.withColumns(stamps)
+
+
+def enrich_observed(listings: DataFrame, risks: DataFrame, batch_rates: DataFrame,
+                    params: ScoringParams = DEFAULT_SCORING, risk_lookup: str = "latest"):
+    """``enrich`` that also reports its input and output row counts.
+
+    Returns (scored, counts): ``counts`` is an Observation filled by the first
+    action on ``scored`` (its write, typically) with ``n_input`` and
+    ``n_output``, so counting costs no extra pass over the data.
+    """
+    seen, kept = Observation("listings_in"), Observation("listings_scored")
+    counted_in = listings.observe(seen, F.count(F.lit(1)).alias("n_input"))
+    scored = enrich(counted_in, risks, batch_rates, params=params, risk_lookup=risk_lookup)
+    return scored.observe(kept, F.count(F.lit(1)).alias("n_output")), RunCounts(seen, kept)
+
+
+class RunCounts:
+    """Input and output counts of one scoring run, available once it has been executed."""
+
+    def __init__(self, seen: Observation, kept: Observation) -> None:
+        self._seen, self._kept = seen, kept
+
+    def get(self) -> dict[str, int]:
+        return {**self._seen.get, **self._kept.get}

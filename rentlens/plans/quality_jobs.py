@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.functions.timefmt import batch_id, iso_date
 from rentlens.operators.quality import flag_quality, is_priced, quality_counts, split_by_quality
 from rentlens.operators.reports import market_trends
 from rentlens.operators.risks import has_risk_row
+from rentlens.operators.stamps import stamp_batch
 from rentlens.sources.tables import read_table
 
 
@@ -71,13 +71,8 @@ def require_batch_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_batch_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listing stamped with batch id, the run's batch date and one processing instant."""
-    feed = read_table(spark, tables_dir, "listing_feed").select("seq", "batch_ts")
-    return feed.select(
-        "seq",
-        batch_id(F.col("batch_ts")).alias("batch_id"),
-        iso_date(F.col("batch_ts")).alias("batch_date"),
-        F.current_timestamp().alias("spark_processed_at"),
-    )
+    feed = read_table(spark, tables_dir, "listing_feed").select("seq", "batch_ts", "batch_date")
+    return stamp_batch(feed, replace_batch_date=True).select("seq", "batch_id", "batch_date", "spark_processed_at")
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the jobs above return.

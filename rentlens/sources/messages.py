@@ -111,6 +111,19 @@ def decode_rates(messages: DataFrame, default_nominal: float | None = 4.5) -> Da
     return out
 
 
+def decode_topic(messages: DataFrame, topic: str, schema, strings_take_any_value: bool = True) -> DataFrame:
+    """Messages of one topic with their value decoded into the columns of ``schema``.
+
+    Other topics give nothing; a value that is not one complete JSON object
+    gives all-null fields, with ``_complete`` false.
+    """
+    chosen = messages.filter(F.col("topic") == topic).withColumn("_text", utf8(F.col("value")))
+    decoded = with_decoded(chosen, F.col("_text"), schema, "_v", strings_take_any_value)
+    return decoded.select("partition", "offset", utf8(F.col("key")).alias("key"), "timestamp",
+                          *[F.col(f"_v.{f.name}").alias(f.name) for f in schema.fields],
+                          is_json_object(F.col("_text")).alias("_complete"))
+
+
 def latest_rate(messages: DataFrame) -> DataFrame:
     """The rate in force: the complete rate record with the highest offset (no row if none)."""
     rates = decode_rates(messages, default_nominal=None).filter(F.col("_complete"))

@@ -237,3 +237,36 @@ def test_market_trends_replace_recomputed_days(spark, scratch):
     warehouse.write_market_trends(spark, target, spark.createDataFrame([("C", d2, 3.0, 3)], schema))
     got = {(r.ville, r.date_jour) for r in warehouse.read_table(spark, target, "agg_market_trends").collect()}
     assert got == {("A", d1), ("C", d2)}
+
+
+def test_stamp_batch(spark):
+    from rentlens.operators.stamps import stamp_batch
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 1, 14), None), (dt.datetime(2025, 3, 1, 15), "2025-02-28")],
+                               "batch_ts timestamp_ntz, batch_date string")
+    replaced = stamp_batch(df).collect()
+    assert [r.batch_id for r in replaced] == ["20250301_140000", "20250301_150000"]
+    assert [r.batch_date for r in replaced] == ["2025-03-01", "2025-03-01"]
+    assert len({r.spark_processed_at for r in replaced}) == 1
+    kept = stamp_batch(df, replace_batch_date=False).collect()
+    assert [r.batch_date for r in kept] == ["2025-03-01", "2025-02-28"]
+
+
+def test_enrich_reports_counts(spark, sf0001):
+    from rentlens.operators.enrich import enrich_observed
+    from rentlens.sources.tables import read_table
+    feed = read_table(spark, sf0001, "listing_feed")
+    scored, counts = enrich_observed(feed, read_table(spark, sf0001, "commune_risks"),
+                                     read_table(spark, sf0001, "batch_rates"))
+    n = scored.count()
+    got = counts.get()
+    assert got == {"n_input": feed.count(), "n_output": n}
+
+
+def test_decode_topic(spark):
+    ts = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [("georisks", b"01001", b'{"code_insee":"01001","risque_sismique":2}', 0, 3, ts),
+            ("rates", None, b"{}", 0, 4, ts)]
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+    schema = StructType([StructField("code_insee", StringType()), StructField("risque_sismique", IntegerType())])
+    out = msg.decode_topic(spark.createDataFrame(rows, MESSAGE_SCHEMA), "georisks", schema).collect()
+    assert [(r.offset, r.code_insee, r.risque_sismique, r._complete) for r in out] == [(3, "01001", 2, True)]
