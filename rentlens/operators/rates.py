@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rentlens.functions.html import extract_index_rate
 from rentlens.functions.rates import index_with_fallback, is_reasonable, nominal_rate, rates_consistent, usury_rate
 from rentlens.functions.timefmt import iso_date
+from rentlens.operators.scalars import with_scalar_row
 from rentlens.params import DEFAULT_RATES, DEFAULT_SCORING, RateRules
 
 
@@ -86,5 +87,5 @@ def attach_batch_rate(listings: DataFrame, batch_rates: DataFrame,
 def attach_single_rate(listings: DataFrame, rate: DataFrame,
                        default_rate: float = DEFAULT_SCORING.default_nominal_rate) -> DataFrame:
     """Applies one rate record (a one-row frame) to every listing, broadcast."""
-    one = rate.select(F.coalesce(F.col("taux_nominal_20ans"), F.lit(default_rate)).alias("taux_nominal_20ans")).limit(1)
-    return listings.crossJoin(F.broadcast(one))
+    attached = with_scalar_row(listings, rate.select("taux_nominal_20ans"))
+    return attached.withColumn("taux_nominal_20ans", F.coalesce("taux_nominal_20ans", F.lit(default_rate)))
