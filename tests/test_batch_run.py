@@ -39,7 +39,7 @@ def normalize(s):
     return f"{d[:8]}-{d[8:12]}-{d[12:16]}-{d[16:20]}-{d[20:]}"
 
 
-def sequential_run(tables):
+def sequential_run(tables, per_batch=None):
     feed = pd.read_parquet(f"{tables}/listing_feed.parquet")
     replies = pd.read_parquet(f"{tables}/risk_replies.parquet")
     pages = pd.read_parquet(f"{tables}/rate_snapshots.parquet")
@@ -59,7 +59,10 @@ def sequential_run(tables):
         nominal = round(euribor + 1.2, 2)
         usury = round(nominal + 2.0, 2)
         if not all(0 <= v <= 20 for v in (euribor, nominal, usury)):
+            if per_batch is not None:
+                per_batch[h.to_pydatetime()] = (0, True)
             continue
+        inserted_here = 0
         batch = feed[feed.batch_ts == h].sort_values("seq")
         for r in batch.itertuples(index=False):
             # pandas reads a null price as NaN; a null counts as 0 and fails, a NaN passes the gate
@@ -80,6 +83,9 @@ def sequential_run(tables):
             if lid in rows:
                 continue
             rows[lid] = (r.code_insee, None, price, rent, yld, cash, score, h.to_pydatetime(), None)
+            inserted_here += 1
+        if per_batch is not None:
+            per_batch[h.to_pydatetime()] = (inserted_here, False)
     return rows
 
 
@@ -158,3 +164,14 @@ def test_batch_run_into_warehouse_is_idempotent(spark, data_root, scratch):
     assert again.agg({"inserted": "sum"}).first()[0] == 0
     assert warehouse.read_table(spark, target, "fact_listings").count() == want.count()
     assert spark.read.parquet(f"{scratch}/batch_run_reports/rejected").count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_batch_report_matches_sequential_counts(spark, data_root, folder):
+    from rentlens.plans.batch_jobs import hourly_batch_report
+
+    tables = f"{data_root}/{folder}"
+    want = {}
+    sequential_run(tables, want)
+    got = {r.batch_ts: (r.inserted, r.rate_inconsistent) for r in hourly_batch_report(spark, tables).collect()}
+    assert got == want
