@@ -68,4 +68,8 @@ def cluster_settings(total_cores: int, input_bytes: int, target_partition_bytes:
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streams keep every listing id and per-key aggregates for ever: RocksDB holds large state
+        # off the JVM heap. The state's partition count is fixed when a stream first starts.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
