@@ -270,3 +270,21 @@ def test_decode_topic(spark):
     schema = StructType([StructField("code_insee", StringType()), StructField("risque_sismique", IntegerType())])
     out = msg.decode_topic(spark.createDataFrame(rows, MESSAGE_SCHEMA), "georisks", schema).collect()
     assert [(r.offset, r.code_insee, r.risque_sismique, r._complete) for r in out] == [(3, "01001", 2, True)]
+
+
+def test_scalar_row_attach_keeps_rows_without_a_record(spark):
+    from rentlens.operators.scalars import with_scalar_row
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    empty = spark.createDataFrame([], "rate double")
+    assert [r.rate for r in with_scalar_row(df, empty).collect()] == [None, None]
+    one = spark.createDataFrame([(4.2,), (9.9,)], "rate double").limit(1)
+    assert len({r.rate for r in with_scalar_row(df, one).collect()}) == 1
+
+
+def test_cluster_settings_scale_with_input():
+    from rentlens.session import cluster_settings
+    small = cluster_settings(total_cores=8, input_bytes=1 << 20)
+    big = cluster_settings(total_cores=8000, input_bytes=100 << 40)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
