@@ -9,6 +9,8 @@ from rentlens.operators.quality import flag_quality, is_priced, quality_counts,
 from rentlens.operators.reports import market_trends
 from rentlens.operators.risks import has_risk_row
 from rentlens.operators.stamps import stamp_batch
+from rentlens.session import run_folder
+from rentlens.sources import warehouse
 from rentlens.sources.tables import read_table
 
 
@@ -130,3 +132,16 @@ SELECT coalesce(l.batch_ts, r.batch_ts) AS batch_ts, coalesce(l.n_listings, 0) A
        coalesce(l.n_listings, 0) > 0 AND r.batch_ts IS NOT NULL AND coalesce(l.n_enriched, 0) > 0 AS ok
 FROM l FULL OUTER JOIN r ON l.batch_ts = r.batch_ts
 """
+
+
+def market_trends_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill agg_market_trends in a fresh warehouse; a second write of the same days replaces their rows.
+
+    Returns the table as stored afterwards, which equals one write of the trends.
+    """
+    target = run_folder(spark, "market_trends_load")
+    warehouse.create_if_absent(spark, target)
+    trends = market_trends(read_table(spark, tables_dir, "listing_feed"))
+    warehouse.write_market_trends(spark, target, trends)
+    warehouse.write_market_trends(spark, target, trends)
+    return warehouse.read_table(spark, target, "agg_market_trends")

@@ -62,3 +62,11 @@ def test_init_warehouse_counts(spark, sf001):
     risks = pd.read_parquet(f"{sf001}/commune_risks.parquet")
     assert got == {"fact_listings": 0, "dim_properties": 0, "agg_market_trends": 0, "ref_taux": 1,
                    "dim_location": communes.code_insee.nunique(), "ref_georisques": risks.code_insee.nunique()}
+
+
+def test_market_trends_load_equals_one_write(spark, sf001):
+    from rentlens.plans import quality_jobs
+    stored = quality_jobs.market_trends_load(spark, sf001)
+    trends = quality_jobs.market_trends_daily(spark, sf001).select(*stored.columns)
+    assert stored.count() == trends.count()
+    assert stored.exceptAll(trends).count() == 0
