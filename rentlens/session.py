@@ -35,15 +35,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a parquet table under the checkpoint root and read it back.
 
     Used where a result is read several times while the tables it came from
     change (a load counts its candidates after appending them), so every read
-    sees the same rows. Executors may be lost: the checkpoint is a reliable
-    copy on shared storage, not a local one.
+    sees the same rows. The table lives on the shared checkpoint storage, so
+    it survives lost executors; unlike an RDD checkpoint it is computed once
+    and stored by column.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/rentlens/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def cluster_settings(total_cores: int, input_bytes: int, target_partition_bytes: int = 256 << 20,
