@@ -1,0 +1,45 @@
+"""Connected components of a graph held as a DataFrame of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+from rentlens.session import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (a, b); component is its smallest node.
+
+    Alternating star contraction: in turn every node's larger, then every
+    node's smaller neighbours are hung on the smallest node it knows, until
+    nothing changes, which takes a number of steps logarithmic in the longest
+    path. Neighbourhoods are only ever aggregated, never gathered, so a node
+    with very many neighbours costs no single task much. Each step is written
+    to shared storage: lost executors repeat one step only.
+    """
+    edges = materialize(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    seen = _digest(edges)
+    while True:
+        edges = materialize(_hang_smaller(_hang_larger(edges)))
+        now = _digest(edges)
+        if now == seen:
+            break
+        seen = now
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def _hang_larger(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    return both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _hang_smaller(edges: DataFrame) -> DataFrame:
+    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
+    moved = edges.join(lowest, "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.unionByName(lowest.withColumnRenamed("low", "b")).distinct()
+
+
+def _digest(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
