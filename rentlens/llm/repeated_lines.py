@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from rentlens.llm.columns import same_columns, unused_name
 from rentlens.session import materialize
@@ -52,6 +52,14 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: int
     return applied.select(*same_columns(docs, {"text": F.col(f"{kept}.text")}), f"{kept}.n_lines", f"{kept}.n_dropped")
 
 
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with the same columns, text and n_chars changed to what remains."""
+    result = drop_repeated_lines(docs)
+    if "n_chars" in docs.columns:
+        result = result.withColumn("n_chars", F.char_length("text").cast("long"))
+    return result.select(*[f"`{c}`" for c in docs.columns])
+
+
 def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: lines, lines dropped as repeated elsewhere, and the SHA-256 of the text that remains."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -128,7 +136,7 @@ def _all_but_last(min_documents: int):
     return stream
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def _keep_bitmap(positions: pd.Series) -> pd.Series:
     """One bit per line, 0 where it is dropped, in whole bytes up to the last dropped line; compressed."""
     def bitmap(dropped: np.ndarray) -> bytes:
@@ -139,7 +147,7 @@ def _keep_bitmap(positions: pd.Series) -> pd.Series:
     return positions.map(bitmap)
 
 
-@F.pandas_udf("text string, n_lines long, n_dropped long")
+@F.pandas_udf(T.StructType().add("text", "string").add("n_lines", "long").add("n_dropped", "long"))
 def _kept_lines(texts: pd.Series, bitmaps: pd.Series) -> pd.DataFrame:
     def kept(text: str | None, bitmap: bytes | None) -> tuple[str, int, int]:
         lines = (text or "").split("\n")
