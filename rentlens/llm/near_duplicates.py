@@ -168,10 +168,7 @@ def _pairs(members: DataFrame, likeness: Likeness, hubs: bool) -> DataFrame:
 
 
 def _comparer(percent: int, hubs: bool):
-    def possible(rows: pa.Table) -> np.ndarray:
-        profiles = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE).astype(np.int16)
-        sizes = rows["n_shingles"].to_numpy()
-        component = np.unique(np.array(rows["component"].to_pylist(), "S16"), return_inverse=True)[1]
+    def possible(profiles: np.ndarray, sizes: np.ndarray, component: np.ndarray) -> np.ndarray:
         allowed = np.zeros((len(sizes), len(sizes)), bool)
         for i in range(len(sizes) - 1):
             total = sizes[i] + sizes[i + 1:]
@@ -193,19 +190,24 @@ def _comparer(percent: int, hubs: bool):
             degrees[gone] = 0
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_groups(batches, ["table_key", "low", "high"]):
-            allowed = possible(rows)
-            pairs = list(spokes(allowed) if hubs else zip(*np.nonzero(allowed)))
-            if pairs:
-                keys = rows["set_key"].to_pylist()
-                ordered = [sorted((keys[i], keys[j])) for i, j in pairs]
-                yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in ordered], pa.binary()) for k in (0, 1)], names=["a", "b"])
+        for rows, edges in _whole_groups(batches, ["table_key", "low", "high"]):
+            profiles = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE).astype(np.int16)
+            sizes, keys = rows["n_shingles"].to_numpy(), rows["set_key"].to_pylist()
+            component = np.unique(np.array(rows["component"].to_pylist(), "S16"), return_inverse=True)[1]
+            found = set()
+            for start, end in zip(edges, edges[1:]):
+                allowed = possible(profiles[start:end], sizes[start:end], component[start:end])
+                if allowed.any():
+                    pairs = spokes(allowed) if hubs else zip(*np.nonzero(allowed))
+                    found.update(tuple(sorted((keys[start + i], keys[start + j]))) for i, j in pairs)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.binary()) for side in zip(*found)], names=["a", "b"])
 
     return compare
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.Table]:
-    """The rows of each run of equal ``by`` values, from batches in which such rows follow one another."""
+def _whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Rows batch by batch with the edges of their groups, each a run of equal ``by`` values and never cut."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -217,11 +219,11 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[
             values = table[name].to_numpy()
             changed |= values[1:] != values[:-1]
         edges = [0, *(np.flatnonzero(changed) + 1).tolist()]
-        for start, end in zip(edges, edges[1:]):
-            yield table.slice(start, end - start)
+        if len(edges) > 1:
+            yield table.slice(0, edges[-1]), edges
         rest = table.slice(edges[-1])
     if rest is not None and len(rest):
-        yield rest
+        yield rest, [0, len(rest)]
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
