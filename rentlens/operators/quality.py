@@ -63,7 +63,8 @@ def is_priced(price: Column) -> Column:
 
 
 def keep_priced(df: DataFrame) -> DataFrame:
-    return df.filter(is_priced(F.col("price")))
+    """Priced rows only, by plain comparisons that the parquet scan takes over."""
+    return df.filter((F.col("price") > 0) & ~F.isnan("price"))
 
 
 def row_count(df: DataFrame, name: str = "n") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.functions.jsontext import is_json_value
+from rentlens.functions.jsontext import is_json_object, is_json_value
 from rentlens.functions.risk import FLOOD_LABEL, INDUSTRIAL_LABEL, RISK_BODY, has_label, seismic_level
 
 RISK_VALUES = ["risque_inondation", "risque_industriel", "risque_sismique"]
@@ -18,17 +18,17 @@ def triage_replies(replies: DataFrame) -> DataFrame:
     error: status other than 200, or a body that is null, empty or not valid
     JSON. no_data: the body is not an object, or its data member is absent or
     empty-like (null, false, 0, "", [], {}). ok: data is a non-empty array of
-    objects only. Any other data value is an error. The body is parsed once
-    into a Variant column; the checks then read that column.
+    objects only. Any other data value is an error. Only the data member is
+    read, so other members may repeat or hold anything.
     """
     parsed = replies.withColumns({
-        "_doc": F.try_parse_json(F.col("body")),
+        "_data": F.from_json(F.col("body"), "data variant")["data"],
         "_valid": is_json_value(F.col("body")),
-    }).withColumn("_data", F.try_variant_get(F.col("_doc"), "$.data", "variant"))
+        "_is_object": is_json_object(F.col("body"), allow_non_numeric=False),
+    })
     typed = parsed.withColumns({
         "_kind": F.schema_of_variant(F.col("_data")),
         "_items": F.try_variant_get(F.col("_data"), "$", "array<variant>"),
-        "_is_object": F.schema_of_variant(F.col("_doc")).startswith("OBJECT"),
     })
     data, kind, items = F.col("_data"), F.col("_kind"), F.col("_items")
     empty_like = (
@@ -49,7 +49,7 @@ def triage_replies(replies: DataFrame) -> DataFrame:
         .when(kind.startswith("ARRAY") & (F.size(items) > 0) & all_objects, "ok")
         .otherwise("error")
     )
-    return typed.withColumn("outcome", outcome).drop("_doc", "_valid", "_data", "_kind", "_items", "_is_object")
+    return typed.withColumn("outcome", outcome).drop("_valid", "_data", "_kind", "_items", "_is_object")
 
 
 def summarize_replies(replies: DataFrame) -> DataFrame:
