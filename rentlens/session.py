@@ -12,8 +12,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and staged tables.
 
     Uses the session's ``spark.checkpoint.dir``. Only when it is unset is one
-    chosen: a fresh temporary folder in local mode, else a folder under the
-    warehouse directory, which clusters keep on shared storage.
+    chosen, a fresh temporary folder, and only in local mode: on a cluster no
+    folder is known to be shared, so the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -24,7 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if sc.master.startswith("local"):
             configured = tempfile.mkdtemp(prefix="rentlens-checkpoints-")
         else:
-            configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_rentlens_checkpoints"
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
