@@ -129,10 +129,11 @@ def _sketcher(likeness: Likeness):
 
 
 def _table_members(sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """(table_key, set_key, n_shingles, profile) for every table entry that at least two sets share.
+    """(table_key, table, set_key, n_shingles, profile, keys) for every table entry that at least two sets share.
 
     Keys that only one set has are dropped before they are combined, so a text
-    unlike all others never enters a table.
+    unlike all others never enters a table. ``table`` is the table's number:
+    its left key's place times the keys per collection, plus its right key's.
     """
     keyed = sets.filter("n_shingles > 0").select("set_key", F.posexplode(F.concat("left_keys", "right_keys")).alias("slot", "value"))
     shared = keyed.groupBy("slot", "value").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).filter("low <> high")
@@ -140,9 +141,10 @@ def _table_members(sets: DataFrame, likeness: Likeness) -> DataFrame:
             .groupBy("set_key").agg(F.collect_list(F.struct("slot", "value")).alias("held")))
     tables = (held.select("set_key", "held", F.explode(F.filter("held", lambda k: k["slot"] < likeness.keys)).alias("left"))
               .select("set_key", "left", F.explode(F.filter("held", lambda k: k["slot"] >= likeness.keys)).alias("right"))
-              .select(F.xxhash64("left", "right").alias("table_key"), "set_key"))
+              .select(F.xxhash64("left", "right").alias("table_key"), "set_key",
+                      ((F.col("left.slot") - 1) * likeness.keys + F.col("right.slot")).alias("table")))
     full = tables.groupBy("table_key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    profiles = sets.select("set_key", "n_shingles", "profile").distinct()
+    profiles = sets.select("set_key", "n_shingles", "profile", F.concat("left_keys", "right_keys").alias("keys")).distinct()
     return tables.join(full, "table_key").join(profiles, "set_key")
 
 
@@ -150,24 +152,29 @@ def _pairs(members: DataFrame, likeness: Likeness, hubs: bool) -> DataFrame:
     """Distinct pairs (a, b) of sets that meet in a table and whose profiles allow a link.
 
     With ``hubs``, every member is paired with one well-connected member only,
-    which is enough to gather most of a group. Without, all pairs of different
-    components are returned.
+    which is enough to gather most of a group; for that, one table per key
+    serves. Without, all pairs of different components are returned, each by the
+    first table in which the two meet.
     """
-    if not hubs:
+    if hubs:
+        members = members.filter(F.col("table") % (likeness.keys + 1) == 0)
+    else:
         split = members.groupBy("table_key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
         members = members.join(split.select("table_key"), "table_key", "left_semi")
     blocks = F.ceil(F.col("members") / likeness.block).cast("int")
     own = F.pmod(F.xxhash64("set_key"), blocks).cast("int")
     component = F.col("set_key" if hubs else "component").alias("component")
     grouped = (members.select("table_key", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-                              "set_key", component, "n_shingles", "profile")
-               .select("table_key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                       "set_key", "component", "n_shingles", "profile")
+                              "table", "set_key", component, "n_shingles", "profile", "keys")
+               .select("table_key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own",
+                       "table", "set_key", "component", "n_shingles", "profile", "keys")
                .repartition("table_key", "low", "high").sortWithinPartitions("table_key", "low", "high"))
-    return grouped.mapInArrow(_comparer(likeness.percent, hubs), "a binary, b binary").distinct()
+    return grouped.mapInArrow(_comparer(likeness, hubs), "a binary, b binary").distinct()
 
 
-def _comparer(percent: int, hubs: bool):
+def _comparer(likeness: Likeness, hubs: bool):
+    percent = likeness.percent
+
     def possible(profiles: np.ndarray, sizes: np.ndarray, component: np.ndarray) -> np.ndarray:
         allowed = np.zeros((len(sizes), len(sizes)), bool)
         for i in range(len(sizes) - 1):
@@ -189,16 +196,30 @@ def _comparer(percent: int, hubs: bool):
             allowed[:, gone] = False
             degrees[gone] = 0
 
+    def first_met(allowed: np.ndarray, keys: np.ndarray, own: np.ndarray, table: int, one_block: bool) -> Iterator[tuple[int, int]]:
+        a, b = np.nonzero(allowed)
+        if not one_block:
+            apart = own[a] != own[b]
+            a, b = a[apart], b[apart]
+        for at in range(0, len(a), likeness.block):
+            i, j = a[at:at + likeness.block], b[at:at + likeness.block]
+            same = (keys[i] == keys[j]).reshape(-1, 2, likeness.keys).argmax(2)
+            new = same[:, 0] * likeness.keys + same[:, 1] == table
+            yield from zip(i[new], j[new])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, edges in _whole_groups(batches, ["table_key", "low", "high"]):
             profiles = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE).astype(np.int16)
             sizes, keys = rows["n_shingles"].to_numpy(), rows["set_key"].to_pylist()
             component = np.unique(np.array(rows["component"].to_pylist(), "S16"), return_inverse=True)[1]
+            held = rows["keys"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+            own, table, low, high = (rows[name].to_numpy() for name in ("own", "table", "low", "high"))
             found = set()
             for start, end in zip(edges, edges[1:]):
                 allowed = possible(profiles[start:end], sizes[start:end], component[start:end])
                 if allowed.any():
-                    pairs = spokes(allowed) if hubs else zip(*np.nonzero(allowed))
+                    pairs = spokes(allowed) if hubs else first_met(
+                        allowed, held[start:end], own[start:end], table[start], low[start] == high[start])
                     found.update(tuple(sorted((keys[start + i], keys[start + j]))) for i, j in pairs)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(side, pa.binary()) for side in zip(*found)], names=["a", "b"])
