@@ -51,7 +51,7 @@ def score(df: DataFrame, rate_col: str = "taux_nominal_20ans", params: ScoringPa
     return df.withColumns(indicator_columns(F.col("price"), F.col(rate_col), params))
 
 
-def enrich(listings: DataFrame, risks: DataFrame, batch_rates: DataFrame,
+def enrich(listings: DataFrame, risks: DataFrame, batch_rates: DataFrame | None,
            params: ScoringParams = DEFAULT_SCORING, risk_lookup: str = "latest",
            processed_at: Column | None = None) -> DataFrame:
     """Scores every priced listing: commune risks, batch loan rate, indicators and batch stamps.
@@ -61,6 +61,7 @@ def enrich(listings: DataFrame, risks: DataFrame, batch_rates: DataFrame,
     live job's plain left join, where repeated risk rows multiply listings and
     ``risques_complets`` is always true. The price filter runs first, so no
     division by a zero price is ever evaluated and the scan sees the predicate.
+    Without ``batch_rates``, listings carry their own ``taux_nominal_20ans``.
     """
     priced = listings.filter(is_priced(F.col("price")))
     if risk_lookup == "latest":
@@ -71,7 +72,9 @@ def enrich(listings: DataFrame, risks: DataFrame, batch_rates: DataFrame,
         joined = joined.withColumn("risques_complets", F.lit(True)).drop("matched")
     else:
         raise ValueError(f"unknown risk_lookup {risk_lookup!r}")
-    rated = attach_batch_rate(fill_risk_defaults(joined), batch_rates, params.default_nominal_rate)
+    rated = fill_risk_defaults(joined)
+    if batch_rates is not None:
+        rated = attach_batch_rate(rated, batch_rates, params.default_nominal_rate)
     scored = score(rated, params=params)
     stamps = {
         "batch_id": batch_id(F.col("batch_ts")),

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentlens.operators.rates import attach_batch_rate as attach_rate
 from rentlens.operators.rates import rates_from_pages, with_index_rate
+from rentlens.session import materialize, run_folder
+from rentlens.sources import warehouse
 from rentlens.sources.tables import read_table
 
 
@@ -23,6 +26,16 @@ def rate_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "consistent")
 
 
+def rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse's rate table after filling it from all fetched pages; inconsistent records are set aside."""
+    run = run_folder(spark, "rate_history")
+    warehouse.create_if_absent(spark, run)
+    rates = materialize(rates_from_pages(read_table(spark, tables_dir, "rate_snapshots")).drop("html"))
+    warehouse.fill_rate_history(spark, run, rates)
+    rates.filter(~F.col("consistent")).write.parquet(f"{run}/inconsistent_rates")
+    return warehouse.read_table(spark, run, "ref_taux")
+
+
 def attach_batch_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listing with the loan rate of its own batch."""
     feed = read_table(spark, tables_dir, "listing_feed").select("seq", "batch_ts")

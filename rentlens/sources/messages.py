@@ -101,7 +101,8 @@ def decode_rates(messages: DataFrame, default_nominal: float | None = 4.5) -> Da
     rates = messages.filter(F.col("topic") == RATES_TOPIC).withColumn("_text", utf8(F.col("value")))
     decoded = with_decoded(rates, F.col("_text"), RATE_SCHEMA, "_v", strings_take_any_value=False)
     out = decoded.select("partition", "offset", *[F.col(f"_v.{c}").alias(c) for c in RATE_FIELDS],
-                         is_json_object(F.col("_text"), allow_non_numeric=False).alias("_complete"))
+                         is_json_object(F.col("_text"), allow_non_numeric=False).alias("_complete"),
+                         F.col("timestamp").alias("broker_timestamp"))
     if default_nominal is not None:
         out = out.withColumn("taux_nominal_20ans", F.coalesce("taux_nominal_20ans", F.lit(default_nominal)))
     return out
@@ -120,6 +121,14 @@ def decode_topic(messages: DataFrame, topic: str, schema, strings_take_any_value
                           is_json_object(F.col("_text")).alias("_complete"))
 
 
+def last_rate_message(messages: DataFrame) -> DataFrame:
+    """The rate message with the highest offset, decoded, whole or not (no row if there is none)."""
+    last = (messages.filter(F.col("topic") == RATES_TOPIC).groupBy("topic")
+            .agg(F.max_by(F.struct("partition", "offset", "value", "timestamp"), F.col("offset")).alias("m"))
+            .select("topic", "m.*"))
+    return decode_rates(last, default_nominal=None).select("offset", *RATE_FIELDS)
+
+
 def latest_rate(messages: DataFrame) -> DataFrame:
     """The rate in force: the complete rate record with the highest offset (no row if none)."""
     rates = decode_rates(messages, default_nominal=None).filter(F.col("_complete"))
