@@ -6,13 +6,16 @@ import os
 import re
 from functools import lru_cache
 from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: White space that isn't single, or stands at an end: such texts are not cut into words.
 _UNEVEN = re.compile(r"\s\s|^\s|\s$")
-_MOST_WORDS = 500_000
+#: Marks that end a word; they are encoded apart from the letters before them.
+_PUNCTUATION = ",.;:!?"
+_MOST_PIECES = 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -20,17 +23,29 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordwiseTokenizer:
-    """Encodes texts word by word and remembers the ids of words seen before.
+class WordwiseTokenizer(dict):
+    """Encodes texts word by word and remembers the ids of pieces seen before.
 
-    Byte-pair tokenizers that split texts at white space give a word, with the
-    single space or line end before it, the same ids wherever it stands, so the
-    result equals that of encoding the text at once.
+    Byte-pair tokenizers that split texts at white space and at the end of
+    letters give a word, with the single space before it, the same ids wherever
+    it stands, so the result equals that of encoding the text at once.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids: dict[str, list[int]] = {}
+
+    def __missing__(self, piece: str) -> list[int]:
+        line, end, rest = piece.partition("\n")
+        stem = piece.rstrip(_PUNCTUATION)
+        if end and piece != end:
+            ids = [*(self[line] if line else ()), *self[end], *(self[rest] if rest else ())]
+        elif stem != piece and _ends_in_letter(stem):
+            ids = self[stem] + self[piece[len(stem):]]
+        else:
+            ids = self._encode(piece)
+        self[piece] = ids
+        return ids
 
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -38,14 +53,16 @@ class WordwiseTokenizer:
     def encode(self, text: str) -> np.ndarray:
         if _UNEVEN.search(text):
             return np.array(self._encode(text), np.uint32)
-        first, *words = text.replace("\n", " \n").split(" ")
-        if len(self._ids) > _MOST_WORDS:
-            self._ids.clear()
-        known = self._ids
-        for word in words:
-            if word not in known:
-                known[word] = self._encode(word if word[0] == "\n" else " " + word)
-        return np.fromiter(chain(self._encode(first), chain.from_iterable(map(known.__getitem__, words))), np.uint32)
+        if len(self) > _MOST_PIECES:
+            self.clear()
+        first, *words = text.split(" ")
+        pieces = [first, *[" " + word for word in words]]
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, pieces)), np.uint32)
+
+
+def _ends_in_letter(word: str) -> bool:
+    """Whether a letter ends ``word`` in lower case and composed form too; some turn into a letter and a mark."""
+    return normalize("NFC", word[-1:].lower()).isalpha()
 
 
 @lru_cache(maxsize=4)

@@ -17,7 +17,8 @@ from rentlens.llm.token_files import read_token_files, write_token_files
 from rentlens.llm.tokens import WordwiseTokenizer, tokenizer_file
 from rentlens.llm.warc import archive_index, read_records, write_archive
 
-TEXTS = [None, "", "One two, one two.\nThree  four", " lead", "trail\n", "é ü <|endoftext|> x", "word " * 9000]
+TEXTS = [None, "", "One two, one two.\nThree  four", " lead", "trail\n", "é ü <|endoftext|> x", "word " * 9000,
+         "İ! don't, e\u0301. \u0958! End.\nNext: (x) 1. a's?"]
 
 
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 300)))
