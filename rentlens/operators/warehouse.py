@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.ids import is_uuid, normalize_uuid
-from rentlens.schemas import FACT_FIELDS
 
 REQUIRED_SOURCE_FIELDS = ["id", "code_insee", "price", "loyer_estime", "rentabilite_brute", "cashflow",
                           "score_investissement"]
@@ -122,18 +121,3 @@ def load_counts(classified: DataFrame, by: list[str] | None = None) -> DataFrame
         F.count_if(F.col("status") == "duplicate").alias("duplicates"),
     ]
     return classified.groupBy(*by).agg(*aggs) if by else classified.agg(*aggs)
-
-
-def new_fact_rows(enriched: DataFrame, existing: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """Fact rows a load of ``enriched`` would append to ``existing``."""
-    loadable, _ = split_loadable(enriched)
-    order = order or ["seq"]
-    keep = loadable.select("listing_id", "code_insee", "price", "loyer_estime", "rentabilite_brute", "cashflow",
-                           "score_investissement", "batch_ts", *[c for c in order if c != "batch_ts"])
-    inserted = insert_if_absent(keep, existing, ["listing_id"], order)
-    return to_fact_rows(inserted)
-
-
-def facts_after_load(enriched: DataFrame, existing: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """The fact table after a load: existing rows unchanged plus the new ones."""
-    return existing.select(*FACT_FIELDS).unionByName(new_fact_rows(enriched, existing, order))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.operators.quality import flag_quality, is_priced, quality_counts, split_by_quality
+from rentlens.operators.quality import enforce_batch_inputs, flag_quality, is_priced, quality_counts, split_by_quality
 from rentlens.operators.reports import market_trends
 from rentlens.operators.risks import has_risk_row
 from rentlens.operators.stamps import stamp_batch
@@ -14,10 +14,18 @@ from rentlens.sources import warehouse
 from rentlens.sources.tables import read_table
 
 
-def listing_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each listing with ``is_valid``: 10 < surface <= 500 and 0 < price <= 5,000,000 (nulls fail)."""
-    feed = read_table(spark, tables_dir, "listing_feed").select("seq", "surface", "price")
-    return flag_quality(feed).select("seq", "is_valid")
+def listing_quality_gate(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Each listing with ``is_valid``: 10 < surface <= 500 and 0 < price <= 5,000,000 (nulls fail).
+
+    The feed is read once and written whole under ``folder`` (by default a new
+    one): ``listings/is_valid=true`` goes on to scoring, ``is_valid=false`` is
+    the quarantine with the broken rule, and ``counts`` holds both per batch.
+    """
+    folder = folder or run_folder(spark, "listing_quality_gate")
+    flag_quality(read_table(spark, tables_dir, "listing_feed")).write.partitionBy("is_valid").parquet(f"{folder}/listings")
+    gated = spark.read.parquet(f"{folder}/listings").withColumn("is_valid", F.col("is_valid").cast("boolean"))
+    quality_counts(gated, by=["batch_ts"]).write.parquet(f"{folder}/counts")
+    return gated.select("seq", "is_valid")
 
 
 def rejected_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,8 +58,11 @@ def risk_coverage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def require_batch_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per batch: whether a strict scoring run may go ahead (listings, a rate, a non-empty result)."""
+def require_batch_inputs(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Per batch: whether a strict scoring run may go ahead (listings, a rate, a non-empty result).
+
+    With ``strict``, the first batch that may not raises ``MissingBatchInputs``.
+    """
     feed = read_table(spark, tables_dir, "listing_feed")
     rates = read_table(spark, tables_dir, "batch_rates")
     per_batch = feed.groupBy("batch_ts").agg(
@@ -59,7 +70,7 @@ def require_batch_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(is_priced(F.col("price"))).alias("n_enriched"),
     )
     rated = rates.select("batch_ts").distinct().withColumn("has_rate", F.lit(True))
-    return (
+    checked = (
         per_batch.join(rated, on="batch_ts", how="full")
         .select(
             "batch_ts",
@@ -69,6 +80,7 @@ def require_batch_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .withColumn("ok", (F.col("n_listings") > 0) & F.col("has_rate") & (F.col("n_enriched") > 0))
     )
+    return enforce_batch_inputs(checked) if strict else checked
 
 
 def stamp_batch_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,13 +147,9 @@ FROM l FULL OUTER JOIN r ON l.batch_ts = r.batch_ts
 
 
 def market_trends_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fill agg_market_trends in a fresh warehouse; a second write of the same days replaces their rows.
-
-    Returns the table as stored afterwards, which equals one write of the trends.
-    """
+    """Fill agg_market_trends in a fresh warehouse and return the table as stored."""
     target = run_folder(spark, "market_trends_load")
     warehouse.create_if_absent(spark, target)
     trends = market_trends(read_table(spark, tables_dir, "listing_feed"))
     warehouse.write_market_trends(spark, target, trends)
-    warehouse.write_market_trends(spark, target, trends)
     return warehouse.read_table(spark, target, "agg_market_trends")

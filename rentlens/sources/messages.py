@@ -9,7 +9,7 @@ Structured Streaming file source reads in capped micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rentlens.functions.jsontext import is_json_object, utf8, with_decoded
@@ -46,21 +46,31 @@ def rate_messages(rates: DataFrame) -> DataFrame:
     return to_messages(rates, RATES_TOPIC, RATE_FIELDS)
 
 
-def publish(messages: DataFrame, bootstrap_servers: str, options: dict[str, str] | None = None) -> None:
-    """Send messages to Kafka with all-replica acknowledgement and retries (needs the Kafka connector)."""
-    writer = messages.select("topic", "key", "value").write.format("kafka") \
+def publish(messages: DataFrame, bootstrap_servers: str, options: dict[str, str] | None = None) -> dict[str, int]:
+    """Send messages to Kafka with all-replica acknowledgement and retries (needs the Kafka connector).
+
+    Returns the messages sent to each of the three topics, counted while sending.
+    """
+    sent = Observation("sent")
+    counts = [F.count_if(F.col("topic") == topic).alias(topic) for topic in TOPICS]
+    writer = messages.select("topic", "key", "value").observe(sent, *counts).write.format("kafka") \
         .option("kafka.bootstrap.servers", bootstrap_servers)
     for k, v in {**PRODUCER_OPTIONS, **(options or {})}.items():
         writer = writer.option(k, v)
     writer.save()
+    return sent.get
 
 
 def messages_per_topic(messages: DataFrame) -> DataFrame:
-    """Messages, null keys and distinct partitions per topic (for send/consume reconciliation)."""
+    """Messages, null keys and distinct partitions per topic (for send/consume reconciliation).
+
+    Messages not sent yet have no partition; theirs are counted as 0.
+    """
+    partition = F.col("partition") if "partition" in messages.columns else F.lit(None)
     return messages.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("key").isNull()).alias("null_keys"),
-        F.countDistinct("partition").alias("partitions"),
+        F.countDistinct(partition).alias("partitions"),
     )
 
 
