@@ -28,12 +28,20 @@ CONTAINERS = frozenset("html body main article section div td table tr ul ol dl
 #: Elements that stay within a line of text; all others end the block before them.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
-#: Elements, and words in class, id or role, that are never part of the main text.
-OUTSIDE = frozenset("nav aside footer form dialog button head".split())
+#: Elements, and words in class, id or role, that are not part of the main text.
+OUTSIDE = frozenset("nav aside footer form dialog button".split())
 OUTSIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer gdpr menu nav navbar navigation newsletter notice notices popup promo related reply replies "
     "respond search share sharing sidebar signup social sponsor sponsored subscribe widget widgets".split())
+#: Words that only say which one or what part; a name of these and words above means the same as the words above.
+NEUTRAL_WORDS = frozenset(
+    "area bar block bottom box buttons container footer form global icons inner item items left link links list main mobile outer panel "
+    "post posts primary right secondary section site thread title top wrap wrapper".split())
+#: What readers wrote may well be longer than the main text.
+READERS_WORDS = frozenset("comment comments disqus reply replies respond".split())
+#: Elements that are never outside, whatever their names say.
+ALWAYS_READ = frozenset("html body main article".split())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -59,37 +67,61 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """(path of the container, text) of every block outside menus, notices and the like, in page order."""
-    found, text, path, outside = [], [], [], []
+    """(path of the container, text) of every block outside menus, notices and the like, in page order.
+
+    An element that looks like one of these but holds most of the page's text,
+    links left aside, is a frame around the page and is read. Where all text
+    is in elements that only their names mark, these are read too.
+    """
+    found, text, path, marks = [], [], [], []
+    kinds: list[str] = []
+    linked, prose = False, 0
 
     def end_block() -> None:
+        nonlocal prose
         joined = " ".join("".join(text).split())
-        if joined and not any(outside):
-            found.append((tuple(path), joined))
+        if joined:
+            found.append((tuple(path), joined, [mark for mark in marks if mark is not None], prose))
         text.clear()
+        prose = 0
 
     at = 0
     for markup in _MARKUP.finditer(html):
-        text.append(unescape(html[at:markup.start()]))
+        if at < markup.start():
+            text.append(unescape(html[at:markup.start()]))
+            prose += 0 if linked else len(text[-1].strip())
         at = markup.end()
         tag = (markup["tag"] or "").lower()
         if tag == "br":
             text.append(" ")
+        elif tag == "a":
+            linked = not markup["end"] and "href" in markup["attributes"].lower()
         if not tag or tag in INLINE:
             continue
         end_block()
         if tag not in CONTAINERS and tag not in OUTSIDE or markup["attributes"].endswith("/"):
             continue
         if not markup["end"]:
+            kind = _outside_kind(tag, markup["attributes"], path)
             path.append(_step(tag, markup["attributes"]))
-            outside.append(_is_outside(tag, markup["attributes"]) or tag == "header" and not any(s.startswith(("article", "main")) for s in path))
+            marks.append(len(kinds) if kind else None)
+            kinds += [kind] if kind else []
         else:
             opened = [i for i, step in enumerate(path) if step.split(".")[0] == tag]
             if opened:
-                del path[opened[-1]:], outside[opened[-1]:]
+                del path[opened[-1]:], marks[opened[-1]:]
     text.append(unescape(html[at:]))
+    prose += 0 if linked else len(text[-1].strip())
     end_block()
-    return found
+
+    held = [0] * len(kinds)
+    for *_, inside, chars in found:
+        for mark in inside:
+            held[mark] += chars
+    half = sum(chars for *_, chars in found) / 2
+    frames = {mark for mark, kind in enumerate(kinds) if held[mark] > half and kind != "readers"}
+    read = [(place, joined) for place, joined, inside, _ in found if frames.issuperset(inside)]
+    return read or [(place, joined) for place, joined, inside, _ in found if all(mark in frames or kinds[mark] != "tag" for mark in inside)]
 
 
 def best_path(found: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:
@@ -116,8 +148,16 @@ def _names(attributes: str) -> list[str]:
     return [name for groups in _NAMES.findall(attributes) for name in "".join(groups).lower().split()]
 
 
-def _is_outside(tag: str, attributes: str) -> bool:
-    return tag in OUTSIDE or any(word in OUTSIDE_WORDS for name in _names(attributes) for word in re.split(r"[-_]+", name))
+def _outside_kind(tag: str, attributes: str, path: list[str]) -> str:
+    """What marks an element as outside the main text: "tag", "name", or "readers" for their comments; empty if nothing does."""
+    if tag in ALWAYS_READ:
+        return ""
+    for name in _names(attributes):
+        words = set(re.split(r"[-_]+", name)) - {""}
+        if words & OUTSIDE_WORDS and words <= OUTSIDE_WORDS | NEUTRAL_WORDS:
+            return "readers" if words & READERS_WORDS else "name"
+    in_article = any(step.split(".")[0] in ("article", "main") for step in path)
+    return "tag" if tag in OUTSIDE or tag == "header" and not in_article else ""
 
 
 def _step(tag: str, attributes: str) -> str:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from rentlens.llm import fingerprints, simple8b
 from rentlens.llm.packing import arrange, pack
-from rentlens.llm.page_text import extract_main_text
+from rentlens.llm.page_text import extract_main_text, text_at
 from rentlens.llm.surrogates import replace_private
 from rentlens.llm.token_files import read_token_files, write_token_files
 from rentlens.llm.tokens import WordwiseTokenizer, tokenizer_file
@@ -92,6 +92,22 @@ def test_main_text(spark):
     assert got == {1: text, 2: text, 3: "", 4: "plain"}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='no-sidebar'><nav>menu</nav><div>{}</div>",
+    "<body class=sidebar><article class='post has-comments'>{}</article><div class='site-footer'>end</div>",
+    "<div id='content-sidebar-wrap'><div>{}</div><div class='widget-area'>more</div></div>",
+    "<body><form action='/'><nav><a href='/'>a menu of many links, longer than all of the text on the page itself</a></nav><div>{}</div></form>",
+    "<html><head><meta charset='utf-8'><title>t</title><body><div>{}</div></body></html>",
+    "<html><head><title>t</title><p>{}",
+    "<div class='widget'><div>{}</div></div><div class=share>Share</div>",
+    "<div>{}</div><div id='comments'><p>A comment that is longer than the text above it, as they often are on such pages.</div>",
+    "<div class='reply'>{}</div><footer>end</footer>",
+])
+def test_elements_around_the_main_text_are_read(page):
+    text = "The text of the page, in a sentence or two."
+    assert text_at(page.format(text), None) == text
+
+
 def test_surrogates(spark, documents):
     mail, card = "jane.roe@mail.example.com", "4111 1111 1111 1111"
     rows = [(1, f"Write to {mail} or {card}"), (2, f"Again {mail.upper()}, from 10.1.2.3"), (3, "Nothing private: 12 eggs."), (4, None)]
