@@ -2,7 +2,8 @@
 
 Every page scores its containers by the text they hold; each host's pages vote
 on the path of tags and classes that leads there, with numbers in class names
-made alike. The winning path then says for every page of the host what to read.
+made alike. The winning path then says for every page of the host where to
+start; from there a page is read as widely as its own text is spread.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ NEUTRAL_WORDS = frozenset(
     "post posts primary right secondary section site thread title top wrap wrapper".split())
 #: What readers wrote may well be longer than the main text.
 READERS_WORDS = frozenset("comment comments disqus reply replies respond".split())
+#: Blocks of so many characters are sentences: none of them is left out.
+SENTENCE = 40
 #: Elements that are never outside, whatever their names say.
 ALWAYS_READ = frozenset("html body main article".split())
 
@@ -47,7 +50,10 @@ ALWAYS_READ = frozenset("html body main article".split())
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages``.
 
-    Blocks of text are joined by line ends, with single spaces inside. Where a
+    Blocks of text are joined by line ends, with single spaces inside. All
+    sentences outside menus, notices and the like are read, also where an
+    article is split over several containers; short scraps elsewhere, such as a
+    site's name, are left out while they are a twentieth of the text at most. Where a
     page lacks its host's agreed path, its own best container is read. Pages
     without text (or null html) have an empty text; pages without a host, or
     with null url, vote together.
@@ -134,14 +140,24 @@ def best_path(found: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:
     return max(scores, key=lambda path: (scores[path], -len(path), path), default=())
 
 
+def widened(path: tuple[str, ...], found: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:
+    """The lowest container at or above ``path`` that leaves out no sentence, and a twentieth of the text at most."""
+    total = sum(len(text) for _, text in found)
+    while path:
+        left = [len(text) for place, text in found if place[:len(path)] != path]
+        if max(left, default=0) < SENTENCE and 20 * sum(left) <= total:
+            break
+        path = path[:-1]
+    return path
+
+
 def text_at(html: str | None, agreed: str | None) -> str:
     found = blocks(html or "")
     path = tuple((agreed or "").split("/"))
-    inside = [text for place, text in found if place[:len(path)] == path]
-    if not inside:
+    if not any(place[:len(path)] == path for place, _ in found):
         path = best_path(found)
-        inside = [text for place, text in found if place[:len(path)] == path]
-    return "\n".join(inside)
+    path = widened(path, found)
+    return "\n".join(text for place, text in found if place[:len(path)] == path)
 
 
 def _names(attributes: str) -> list[str]:

@@ -108,6 +108,16 @@ def test_elements_around_the_main_text_are_read(page):
     assert text_at(page.format(text), None) == text
 
 
+def test_articles_split_over_containers_are_read_whole(spark):
+    parts = ["A lead of one sentence, short beside the rest.", "The first part of the article. " * 8, "The second and longer part. " * 14]
+    pages = ["<div>My site</div><article><section id=intro>{}</section><section id=body>{}</section><section id=end>{}</section></article>",
+             "<div class=post><div class=lead>{}</div><div class=body><p>{}<p>{}</div></div><div>2020</div>",
+             "<article><section><div class=a>{}</div></section><section><div class=b>{}</div><div class=c><div>{}</div></div></section></article>"]
+    rows = [(10 * i + j, f"http://{i}.example/{j}", page.format(*parts)) for i, page in enumerate(pages) for j in range(3)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 9 and {r.text for r in got} == {"\n".join(part.strip() for part in parts)}
+
+
 def test_surrogates(spark, documents):
     mail, card = "jane.roe@mail.example.com", "4111 1111 1111 1111"
     rows = [(1, f"Write to {mail} or {card}"), (2, f"Again {mail.upper()}, from 10.1.2.3"), (3, "Nothing private: 12 eggs."), (4, None)]
