@@ -33,6 +33,14 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+"
 _TITLES = {title: gender for gender, titles in TITLES.items() for title in titles}
 _NAME = rf"\b(?P<title>{'|'.join(sorted(_TITLES, key=len, reverse=True))})\b\.? (?P<given>{_CAPITAL} )?(?P<surname>{_CAPITAL})"
+#: Phone numbers: international, in three and four digits after an area code, in pairs, and with an area code that begins with 0.
+_PHONES = (
+    r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?(?:\d(?:[ .-]?\d{2,4}){3,5}|\d{2,4}(?:[ .-]?\d{2,4}){1,4})",
+    r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    r"0[1-9](?P<between>[ .-]?)\d\d(?:(?P=between)\d\d){3}",
+    r"\(?0[1-9]\d{1,3}(?:\) ?|[ /-])(?:\d{6,8}|\d{3,4}[ -]\d{3,4})",
+    r"0[1-9]\d{8,9}",
+)
 _MARKED = re.compile("|".join([
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
     r"(?P<access_key>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)",
@@ -41,29 +49,48 @@ _MARKED = re.compile("|".join([
     r"(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b)",
     r"(?P<card>(?<![\w-])\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?![\w-]))",
     r"(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
-    r"(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?![\w-]))",
+    rf"(?P<phone>(?<![\w+])(?:{'|'.join(_PHONES)})(?![\w-]))",
 ]))
+_KINDS = [kind for kind in _MARKED.groupindex if kind not in ("gap", "between")]
 _NAMED = re.compile(_NAME)
+_LETTERS_ONLY = re.compile(r"[^\W\d_]+")
 #: Letters by which a letter of a name is replaced: vowels by vowels, others by others, within a script.
 _LETTERS = ("aeiou", "bcdfghjklmnprstvw", "аеиоу", "бвгдзклмнпрст")
 
 
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
-    """(start, end, kind, value) of all personal data and secrets, in text order; value is the form that copies share."""
+    """(start, end, kind, value) of all personal data and secrets, in text order; value is the form that copies share.
+
+    A name is known by a form of address before it; every other mention of it
+    in the same text, before or after, is then found as well.
+    """
     found = []
     if re.search(r"[\d@]|[=:]", text):
         for match in _MARKED.finditer(text):
-            kind = match.lastgroup if match.lastgroup != "gap" else "card"
+            kind = next(kind for kind in _KINDS if match[kind] is not None)
             value = match[kind]
             plain = {"email": value.lower(), "phone": re.sub(r"\D", "", value), "card": re.sub(r"\D", "", value), "iban": value.replace(" ", "")}
             found.append((*match.span(kind), kind, plain.get(kind, value)))
     if any(title in text for title in _TITLES):
+        given, surnames = {}, {}
         for match in _NAMED.finditer(text):
             if match["given"]:
-                found.append((match.start("given"), match.end("given") - 1, f"given_{_TITLES[match['title']]}", match["given"].strip()))
-            found.append((*match.span("surname"), "surname", match["surname"]))
+                name = match["given"].strip()
+                given[name] = given[name.upper()] = (f"given_{_TITLES[match['title']]}", name)
+                found.append((match.start("given"), match.end("given") - 1, *given[name]))
+            name = match["surname"]
+            surnames[name] = surnames[name.upper()] = ("surname", name)
+            found.append((*match.span("surname"), *surnames[name]))
+        names = given | surnames
+        if names:
+            found += [(*word.span(), *names[word[0]]) for word in _LETTERS_ONLY.finditer(text) if word[0] in names]
     found.sort()
-    return [entity for i, entity in enumerate(found) if not i or entity[0] >= max(other[1] for other in found[:i])]
+    entities, end = [], 0
+    for entity in found:
+        if entity[0] >= end:
+            entities.append(entity)
+        end = max(end, entity[1])
+    return entities
 
 
 def surrogate(key: bytes, kind: str, value: str, written: str, attempt: int = 0) -> str:
@@ -71,7 +98,8 @@ def surrogate(key: bytes, kind: str, value: str, written: str, attempt: int = 0)
     draw = random.Random(hmac.digest(key, f"{kind}\0{value}\0{attempt}".encode(), "sha256"))
     if kind.startswith("given"):
         script = "cyrillic" if re.search("[а-яё]", written) else "latin"
-        return draw.choice(NAMES[script, kind[-1]])
+        name = draw.choice(NAMES[script, kind[-1]])
+        return name.upper() if written.isupper() else name
     if kind == "ip":
         return ".".join(str(draw.randint(1, 254)) for _ in range(4))
     digits = "0123456789abcdef" if kind == "secret" and re.fullmatch("[0-9a-f]+", written) and re.search("[a-f]", written) else "0123456789"
@@ -162,7 +190,7 @@ def _surrogate_of(key: bytes):
 
 def plain_surrogate(key: bytes, kind: str, value: str, written: str, attempt: int) -> str:
     """The surrogate in the form in which values are compared."""
-    made = surrogate(key, kind, value, written, attempt)
+    made = surrogate(key, kind, value, value if kind == "surname" or kind.startswith("given") else written, attempt)
     return re.sub(r"\D", "", made) if kind in ("phone", "card") else made.replace(" ", "") if kind == "iban" else made.lower() if kind == "email" else made
 
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from rentlens.llm import fingerprints, simple8b
 from rentlens.llm.packing import arrange, pack
 from rentlens.llm.page_text import extract_main_text, text_at
-from rentlens.llm.surrogates import replace_private
+from rentlens.llm.surrogates import find_entities, replace_private
 from rentlens.llm.token_files import read_token_files, write_token_files
 from rentlens.llm.tokens import WordwiseTokenizer, tokenizer_file
 from rentlens.llm.warc import archive_index, read_records, write_archive
@@ -126,3 +126,25 @@ def test_surrogates(spark, documents):
     assert got[3].text == rows[2][1] and got[4].text is None and got[1].kept == "mine"
     assert "roe" not in got[1].text and card not in got[1].text and "10.1.2.3" not in got[2].text
     assert got[1].text.split()[2] == got[2].text.split()[1].strip(",").lower()
+
+
+def test_every_mention_of_a_name_is_replaced(spark, documents):
+    text = "SMITH came late. Mr John Smith sat down; Smith's hat fell. John laughed, and the smith of Smithfield too."
+    row = replace_private(documents([(1, text)]), b"key").first()
+    words = row.text.replace("'", " ").split()
+    assert row.n_replaced == 5 and not {"SMITH", "Smith", "John"} & set(words) and row.text.endswith("the smith of Smithfield too.")
+    assert words[0] == words[5].upper() and words[5] == words[8] and words[4] == words[12]
+
+
+@pytest.mark.parametrize("phone", [
+    "06 12 34 56 78", "0612345678", "06.12.34.56.78", "555 123 4567", "(555) 123-4567", "020 7946 0958", "07700 900123", "030/1234567",
+    "(020) 7946 0958", "+33 6 12 34 56 78", "+33612345678"])
+def test_phone_formats(phone):
+    """All numbers are made up."""
+    text = f"Call {phone}, please"
+    assert [(text[start:end], kind) for start, end, kind, _ in find_entities(text)] == [(phone, "phone")]
+
+
+@pytest.mark.parametrize("text", ["on 01.02.2024 12:30", "from 2024-01-02 to 2024-03-04", "about 612 345 678 people", "pi is 3.1415926535", "1 234 5678"])
+def test_other_numbers_stay(text):
+    assert find_entities(text) == []
