@@ -41,6 +41,10 @@ _PHONES = (
     r"\(?0[1-9]\d{1,3}(?:\) ?|[ /-])(?:\d{6,8}|\d{3,4}[ -]\d{3,4})",
     r"0[1-9]\d{8,9}",
 )
+#: What to leave out of a phone number to compare it: marks, and the 0 that is not dialled after a country code.
+_NO_PHONE_DIGIT = r"\(0\)|\D"
+#: The country code at the start of a phone number's digits, or the 0 in its place.
+_COUNTRY_CODE = re.compile(r"[017]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _MARKED = re.compile("|".join([
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
     r"(?P<access_key>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)",
@@ -68,9 +72,7 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     if re.search(r"[\d@]|[=:]", text):
         for match in _MARKED.finditer(text):
             kind = next(kind for kind in _KINDS if match[kind] is not None)
-            value = match[kind]
-            plain = {"email": value.lower(), "phone": re.sub(r"\D", "", value), "card": re.sub(r"\D", "", value), "iban": value.replace(" ", "")}
-            found.append((*match.span(kind), kind, plain.get(kind, value)))
+            found.append((*match.span(kind), kind, _plain(kind, match[kind])))
     if any(title in text for title in _TITLES):
         given, surnames = {}, {}
         for match in _NAMED.finditer(text):
@@ -103,9 +105,12 @@ def surrogate(key: bytes, kind: str, value: str, written: str, attempt: int = 0)
     if kind == "ip":
         return ".".join(str(draw.randint(1, 254)) for _ in range(4))
     digits = "0123456789abcdef" if kind == "secret" and re.fullmatch("[0-9a-f]+", written) and re.search("[a-f]", written) else "0123456789"
+    if kind == "phone":
+        code = _COUNTRY_CODE.match(value)[0]
+        drawn = code + draw.choice("123456789") + "".join(draw.choice(digits) for _ in value[len(code) + 1:])
+        own = iter(drawn[-len(re.sub(_NO_PHONE_DIGIT, "", written)):])
+        return re.sub(r"\(0\)|\d", lambda part: next(own) if part[0].isdigit() else part[0], written)
     fixed = {"access_key": 4, "iban": 2, "card": 1}.get(kind, 0)
-    if kind == "phone" and written[0] == "+":
-        fixed = re.match(r"\+\d{1,3}?(?=[ .(-]|\d{9})|\+\d", written).end()
     if kind == "email":
         written, ending = written[:written.rindex(".")], written[written.rindex("."):]
     else:
@@ -114,6 +119,22 @@ def surrogate(key: bytes, kind: str, value: str, written: str, attempt: int = 0)
     return _with_check_digit(result) if kind == "card" and _luhn(written) == 0 else result
 
 
+def _plain(kind: str, written: str) -> str:
+    """The form of a value in which its copies are equal."""
+    if kind == "phone":
+        return _phone_digits(written)
+    return written.lower() if kind == "email" else re.sub(r"\D", "", written) if kind == "card" else written.replace(" ", "") if kind == "iban" else written
+
+
+def _phone_digits(written: str) -> str:
+    """All digits of a phone number with its country code, or with the 0 that stands for it.
+
+    Ten digits without either are a North American number, whose code is 1.
+    """
+    digits = re.sub(_NO_PHONE_DIGIT, "", written)
+    return digits if written[0] == "+" or digits[0] == "0" or len(digits) != 10 else f"1{digits}"
+
+
 def _other(character: str, digits: str, draw: random.Random) -> str:
     """Another character of the same sort; marks stay."""
     if character.isdigit() or len(digits) > 10:
@@ -191,7 +212,7 @@ def _surrogate_of(key: bytes):
 def plain_surrogate(key: bytes, kind: str, value: str, written: str, attempt: int) -> str:
     """The surrogate in the form in which values are compared."""
     made = surrogate(key, kind, value, value if kind == "surname" or kind.startswith("given") else written, attempt)
-    return re.sub(r"\D", "", made) if kind in ("phone", "card") else made.replace(" ", "") if kind == "iban" else made.lower() if kind == "email" else made
+    return _plain(kind, made)
 
 
 @F.pandas_udf(T.ArrayType(T.StructType().add("kind", "string").add("value", "string").add("written", "string")))

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from rentlens.llm import fingerprints, simple8b
 from rentlens.llm.packing import arrange, pack
 from rentlens.llm.page_text import extract_main_text, text_at
-from rentlens.llm.surrogates import find_entities, replace_private
+from rentlens.llm.surrogates import find_entities, replace_private, surrogate
 from rentlens.llm.token_files import read_token_files, write_token_files
 from rentlens.llm.tokens import WordwiseTokenizer, tokenizer_file
 from rentlens.llm.warc import archive_index, read_records, write_archive
@@ -148,3 +149,20 @@ def test_phone_formats(phone):
 @pytest.mark.parametrize("text", ["on 01.02.2024 12:30", "from 2024-01-02 to 2024-03-04", "about 612 345 678 people", "pi is 3.1415926535", "1 234 5678"])
 def test_other_numbers_stay(text):
     assert find_entities(text) == []
+
+
+@pytest.mark.parametrize("code, forms", [
+    ("33", ["+33612345678", "+33 612345678", "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78"]),
+    ("1", ["+15551234567", "+1 555 123 4567", "+1 (555) 123-4567", "555-123-4567", "(555) 123 4567"]),
+    ("0", ["0612345678", "06 12 34 56 78", "06.12.34.56.78"]),
+])
+def test_a_phone_number_has_one_surrogate_in_all_forms(code, forms):
+    """All numbers are made up."""
+    made = set()
+    for form in forms:
+        (_, _, kind, value), = find_entities(form)
+        new = surrogate(b"key", kind, value, form)
+        assert new != form and re.sub(r"\d", "", new.replace("(0)", "")) == re.sub(r"\d", "", form.replace("(0)", ""))
+        made.add(re.sub(r"\D", "", new.replace("(0)", ""))[-9:])
+        assert new[0] != "+" or new[1:].startswith(code)
+    assert len(made) == 1
