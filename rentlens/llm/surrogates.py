@@ -96,11 +96,18 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
 
 
 def surrogate(key: bytes, kind: str, value: str, written: str, attempt: int = 0) -> str:
-    """A replacement for ``value`` in the format in which it is ``written``."""
+    """A replacement for ``value`` in the format in which it is ``written``.
+
+    Later attempts grow longer, since short values have few surrogates of their
+    own length. Forms of fixed length (cards, addresses and the like) stay.
+    """
+    longer = attempt // 2
     draw = random.Random(hmac.digest(key, f"{kind}\0{value}\0{attempt}".encode(), "sha256"))
     if kind.startswith("given"):
-        script = "cyrillic" if re.search("[а-яё]", written) else "latin"
+        script = "cyrillic" if re.search("[а-яё]", value) else "latin"
         name = draw.choice(NAMES[script, kind[-1]])
+        if longer:
+            name += "-" + "".join(_other(letter, "", draw) for letter in (name * longer).capitalize())
         return name.upper() if written.isupper() else name
     if kind == "ip":
         return ".".join(str(draw.randint(1, 254)) for _ in range(4))
@@ -109,10 +116,15 @@ def surrogate(key: bytes, kind: str, value: str, written: str, attempt: int = 0)
         code = _COUNTRY_CODE.match(value)[0]
         drawn = code + draw.choice("123456789") + "".join(draw.choice(digits) for _ in value[len(code) + 1:])
         own = iter(drawn[-len(re.sub(_NO_PHONE_DIGIT, "", written)):])
-        return re.sub(r"\(0\)|\d", lambda part: next(own) if part[0].isdigit() else part[0], written)
+        more = longer if len(value) < 9 else 0
+        return re.sub(r"\(0\)|\d", lambda part: next(own) if part[0].isdigit() else part[0], written) + "".join(draw.choice(digits) for _ in range(more))
+    if kind == "surname":
+        written += written[-1] * longer
+    elif kind == "secret":
+        written += "0" * longer
     fixed = {"access_key": 4, "iban": 2, "card": 1}.get(kind, 0)
     if kind == "email":
-        written, ending = written[:written.rindex(".")], written[written.rindex("."):]
+        written, ending = "a" * longer + written[:written.rindex(".")], written[written.rindex("."):]
     else:
         ending = ""
     result = written[:fixed] + "".join(_other(character, digits, draw) for character in written[fixed:]) + ending
@@ -160,9 +172,8 @@ def replace_private(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with every entity in ``text`` replaced, and n_replaced added.
 
     One value has one surrogate throughout; different values of a kind have
-    different surrogates, and none that is a real value of the collection. Only
-    given names, which come from short lists, may meet; the surnames after them
-    don't. Texts without entities, empty and null texts stay as they are.
+    different surrogates, and none that is a real value of the collection.
+    Texts without entities, empty and null texts stay as they are.
     """
     docs = docs.drop("n_replaced")
     text_key = F.xxhash64(docs["text"])
@@ -186,7 +197,7 @@ def private_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _redrawn(found: DataFrame, key: bytes) -> DataFrame:
     """(kind, value, attempt) of the values whose first surrogate was taken."""
     drawn = _surrogate_of(key)
-    values = found.filter(~F.col("kind").startswith("given")).groupBy("kind", "value").agg(F.min("written").alias("written"))
+    values = found.groupBy("kind", "value").agg(F.min("written").alias("written"))
     current = materialize(values.withColumn("attempt", F.lit(0)).withColumn("drawn", drawn("kind", "value", "written", "attempt")))
     while True:
         owners = current.groupBy("kind", "drawn").agg(F.min(F.struct("attempt", "value")).alias("owner"), F.count(F.lit(1)).alias("sharing"))

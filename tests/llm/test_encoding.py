@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from rentlens.llm import fingerprints, simple8b
 from rentlens.llm.packing import arrange, pack
 from rentlens.llm.page_text import extract_main_text, text_at
-from rentlens.llm.surrogates import find_entities, replace_private, surrogate
+from rentlens.llm.surrogates import NAMES, find_entities, replace_private, surrogate
 from rentlens.llm.token_files import read_token_files, write_token_files
 from rentlens.llm.tokens import WordwiseTokenizer, tokenizer_file
 from rentlens.llm.warc import archive_index, read_records, write_archive
@@ -166,3 +166,14 @@ def test_a_phone_number_has_one_surrogate_in_all_forms(code, forms):
         made.add(re.sub(r"\D", "", new.replace("(0)", ""))[-9:])
         assert new[0] != "+" or new[1:].startswith(code)
     assert len(made) == 1
+
+
+def test_short_names_have_distinct_surrogates(spark, documents):
+    """More names of two letters than half of all that can be drawn, and more given names than the lists hold."""
+    surnames = [a + b for a in "BCDFGHJKLMNPRSTVW" for b in "aeiou"][:60]
+    names = [(given, surname) for given, surname in zip([*NAMES["latin", "m"], *(f"Jo{a}" for a in "bcdfghjklm")] * 3, surnames)]
+    rows = [(i, f"Mr {given} {surname} is here") for i, (given, surname) in enumerate(names)]
+    made = {r.doc_id: r.text.split()[1:3] for r in replace_private(documents(rows), b"key").collect()}
+    for part in (0, 1):
+        surrogates = {names[i][part]: new[part] for i, new in made.items()}
+        assert len(set(surrogates.values())) == len(surrogates) and not set(surrogates) & set(surrogates.values())
