@@ -21,14 +21,16 @@ WINDOW = 8
 class QualityLimits:
     """``min_words``: fewer words fail. ``max_repeat_percent``: larger shares of words in repeated windows fail.
 
-    ``max_documents``: a line that more different texts of one host hold is a
-    site's own line, not a document's. ``min_left_percent``: a document fails
+    ``max_percent``: a line that a larger share of a host's different texts hold
+    is the site's own line, not a document's, provided that more texts than
+    ``max_documents`` hold it. ``min_left_percent``: a document fails
     when less of its characters would remain without such lines.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     max_documents: int = 50
+    max_percent: int = 10
     min_left_percent: int = 33
 
 
@@ -37,27 +39,19 @@ def judge(docs: DataFrame, limits: QualityLimits = QualityLimits(), host: str =
 
     Lines are compared in lower case, without outer white space and with digits
     made alike. Equal texts count once, so copies of a good document do not
-    turn it into a site notice, and the smallest doc_id that holds a line keeps
-    it. Null and blank texts have no words and fail. Repeated rows get equal
+    turn it into a site notice. Of the texts that pass the other rules, the one
+    of the smallest doc_id that holds a line keeps it. Null and blank texts have no words and fail. Repeated rows get equal
     results; a null host is a host of its own.
     """
-    measured = measures(docs)
-    lines = _lines(docs, host)
-    common = (lines.groupBy("host", "line", "text_key").agg(F.min("doc_id").alias("doc_id"))
-              .groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts"), F.min("doc_id").alias("first_id"))
-              .filter(F.col("texts") > limits.max_documents))
-    site = (lines.join(common.select(F.col("host").alias("site"), F.col("line").alias("site_line"), "first_id"),
-                       F.col("host").eqNullSafe(F.col("site")) & (F.col("line") == F.col("site_line")))
-            .filter(~F.col("doc_id").eqNullSafe(F.col("first_id")))
-            .select(F.col("doc_id").alias("site_doc"), F.col("text_key").alias("site_text"), "position", "line_chars").distinct()
-            .groupBy("site_doc", "site_text").agg(F.sum("line_chars").alias("site_chars")))
     base_failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words"))
+    measured = materialize(measures(docs).withColumn("base_failed", base_failed))
+    site = _site_lines(docs, measured, limits, host)
     left = F.col("n_chars") - F.coalesce("site_chars", F.lit(0))
     return measured.join(
         site, measured["doc_id"].eqNullSafe(site["site_doc"]) & (measured["text_key"] == site["site_text"]), "left").select(
         "doc_id", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed.alias("base_failed"), (~base_failed & (100 * left >= limits.min_left_percent * F.col("n_chars"))).alias("kept"))
+        "base_failed", (~F.col("base_failed") & (100 * left >= limits.min_left_percent * F.col("n_chars"))).alias("kept"))
 
 
 def drop_rejected(docs: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source") -> DataFrame:
@@ -106,6 +100,27 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge(read_table(spark, tables_dir, "documents")).drop("text_key")
 
 
+def _site_lines(docs: DataFrame, measured: DataFrame, limits: QualityLimits, host: str) -> DataFrame:
+    """Per text with lines of its site that another text keeps: site_doc, site_text and the length of these lines."""
+    lines = _lines(docs, host)
+    sizes = (docs.select(F.col(host).alias("sized"), F.xxhash64("text").alias("text_key")).distinct()
+             .groupBy("sized").agg(F.count(F.lit(1)).alias("host_texts")))
+    common = (lines.select("host", "line", "text_key").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts"))
+              .filter(F.col("texts") > limits.max_documents))
+    common = (common.join(sizes, F.col("host").eqNullSafe(F.col("sized")))
+              .filter(100 * F.col("texts") > limits.max_percent * F.col("host_texts"))
+              .select(F.col("host").alias("site"), F.col("line").alias("site_line")))
+    held = materialize(lines.join(common, F.col("host").eqNullSafe(F.col("site")) & (F.col("line") == F.col("site_line"))).drop("host", "line"))
+    passed = measured.filter(~F.col("base_failed")).select(F.col("doc_id").alias("passed_id"), F.col("text_key").alias("passed_text"))
+    text = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    keepers = (held.join(passed, F.col("doc_id").eqNullSafe(F.col("passed_id")) & (F.col("text_key") == F.col("passed_text")), "left_semi")
+               .groupBy(F.col("site").alias("kept_site"), F.col("site_line").alias("kept_line")).agg(F.min(text).alias("keeper")))
+    return (held.join(keepers, F.col("site").eqNullSafe(F.col("kept_site")) & (F.col("site_line") == F.col("kept_line")), "left")
+            .filter(~text.eqNullSafe(F.col("keeper")))
+            .select(F.col("doc_id").alias("site_doc"), F.col("text_key").alias("site_text"), "position", "line_chars").distinct()
+            .groupBy("site_doc", "site_text").agg(F.sum("line_chars").alias("site_chars")))
+
+
 def _lines(docs: DataFrame, host: str) -> DataFrame:
     """Every line with a word: its host, a hash of its normalised form, its length and where it stands."""
     outer = F.lit(" \t\n\x0b\f\r")

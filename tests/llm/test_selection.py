@@ -23,6 +23,21 @@ def test_documents_of_site_lines_go(spark, documents):
     assert drop_rejected(documents(rows).limit(0)).count() == 0
 
 
+def test_limit_on_site_lines_grows_with_the_site(spark, documents):
+    line = "one line that some of the texts share, whatever the size of the site"
+    for size in (40, 400):
+        rows = [(3 * i, f"{line}\nown {i}" if i % 20 == 0 else f"a text of its {'o' * i}wn") for i in range(size)]
+        assert drop_rejected(documents(rows), QualityLimits(min_words=3, max_documents=1, max_percent=5)).count() == size
+        assert drop_rejected(documents(rows), QualityLimits(min_words=3, max_documents=1, max_percent=4)).count() == size - size // 20 + 1
+
+
+def test_a_document_that_fails_keeps_no_line(spark, documents):
+    notice = "the same long notice of the site with enough words to fill most of a document by itself"
+    rows = [(0, notice)] + [(3 * i, f"{notice}\nown words of text {i}") for i in range(1, 7)]
+    kept = drop_rejected(documents(rows), QualityLimits(min_words=19, max_documents=4))
+    assert [r.doc_id for r in kept.collect()] == [3]
+
+
 def test_mix_meets_targets_to_the_word(spark, documents):
     rows = [(i, "w " * (10 + i % 7)) for i in range(90)] + [(200, None)]
     got = mix(documents(rows)).toPandas()
