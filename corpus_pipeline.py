@@ -19,7 +19,7 @@ from rentlens.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, unchanged."""
+    """Documents that pass the quality rules, without the lines that are their site's own."""
     return drop_rejected(docs)
 
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from rentlens.llm.columns import same_columns
 from rentlens.session import materialize
 from rentlens.sources.tables import read_table
 
@@ -43,6 +44,11 @@ def judge(docs: DataFrame, limits: QualityLimits = QualityLimits(), host: str =
     of the smallest doc_id that holds a line keeps it. Null and blank texts have no words and fail. Repeated rows get equal
     results; a null host is a host of its own.
     """
+    return _judged(docs, limits, host).drop("site_positions")
+
+
+def _judged(docs: DataFrame, limits: QualityLimits, host: str) -> DataFrame:
+    """The result of ``judge`` with the positions of the lines that are the site's and kept by another text."""
     base_failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words"))
     measured = materialize(measures(docs).withColumn("base_failed", base_failed))
@@ -51,16 +57,23 @@ def judge(docs: DataFrame, limits: QualityLimits = QualityLimits(), host: str =
     return measured.join(
         site, measured["doc_id"].eqNullSafe(site["site_doc"]) & (measured["text_key"] == site["site_text"]), "left").select(
         "doc_id", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", (~F.col("base_failed") & (100 * left >= limits.min_left_percent * F.col("n_chars"))).alias("kept"))
+        "base_failed", (~F.col("base_failed") & (100 * left >= limits.min_left_percent * F.col("n_chars"))).alias("kept"), "site_positions")
 
 
 def drop_rejected(docs: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source") -> DataFrame:
-    """``docs`` without the documents that ``judge`` rejects; the others stay as they are."""
+    """``docs`` without the documents that ``judge`` rejects, and without the lines of their site in the others.
+
+    One text of the site keeps each such line. n_chars, if there, is changed to
+    what remains.
+    """
     # Written first: a filter on the verdict would otherwise be pushed below the measures and repeat them.
-    kept = materialize(judge(docs, limits, host)).filter("kept").select(
-        F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_text"))
+    kept = materialize(_judged(docs, limits, host)).filter("kept").select(
+        F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_text"), "site_positions").dropDuplicates(["kept_id", "kept_text"])
     same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_text"])
-    return docs.join(kept, same, "left_semi")
+    own_lines = F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(kept["site_positions"], i))
+    text = F.when(kept["site_positions"].isNull(), docs["text"]).otherwise(F.array_join(own_lines, "\n"))
+    changed = {"text": text} | ({"n_chars": F.char_length(text).cast("long")} if "n_chars" in docs.columns else {})
+    return docs.join(kept, same).select(*same_columns(docs, changed))
 
 
 def measures(docs: DataFrame) -> DataFrame:
@@ -101,7 +114,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _site_lines(docs: DataFrame, measured: DataFrame, limits: QualityLimits, host: str) -> DataFrame:
-    """Per text with lines of its site that another text keeps: site_doc, site_text and the length of these lines."""
+    """Per text with lines of its site that another text keeps: site_doc, site_text, the length of these lines and where they stand."""
     lines = _lines(docs, host)
     sizes = (docs.select(F.col(host).alias("sized"), F.xxhash64("text").alias("text_key")).distinct()
              .groupBy("sized").agg(F.count(F.lit(1)).alias("host_texts")))
@@ -118,7 +131,7 @@ def _site_lines(docs: DataFrame, measured: DataFrame, limits: QualityLimits, hos
     return (held.join(keepers, F.col("site").eqNullSafe(F.col("kept_site")) & (F.col("site_line") == F.col("kept_line")), "left")
             .filter(~text.eqNullSafe(F.col("keeper")))
             .select(F.col("doc_id").alias("site_doc"), F.col("text_key").alias("site_text"), "position", "line_chars").distinct()
-            .groupBy("site_doc", "site_text").agg(F.sum("line_chars").alias("site_chars")))
+            .groupBy("site_doc", "site_text").agg(F.sum("line_chars").alias("site_chars"), F.collect_list("position").alias("site_positions")))
 
 
 def _lines(docs: DataFrame, host: str) -> DataFrame:

@@ -38,6 +38,15 @@ def test_a_document_that_fails_keeps_no_line(spark, documents):
     assert [r.doc_id for r in kept.collect()] == [3]
 
 
+def test_short_site_lines_leave_the_kept_texts(spark, documents):
+    rows = [(3 * i, f"Share this article\nown words of text {'x' * i}\n\nShare this article") for i in range(7)]
+    docs = documents(rows + [(3, rows[1][1])])
+    kept = drop_rejected(docs, QualityLimits(min_words=5, max_documents=4))
+    assert kept.columns == docs.columns and kept.filter("n_chars <> length(text)").count() == 0
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted(
+        [rows[0]] + [(i, text.removeprefix("Share this article\n").removesuffix("\nShare this article")) for i, text in rows[1:] + rows[1:2]])
+
+
 def test_mix_meets_targets_to_the_word(spark, documents):
     rows = [(i, "w " * (10 + i % 7)) for i in range(90)] + [(200, None)]
     got = mix(documents(rows)).toPandas()
