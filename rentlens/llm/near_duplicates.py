@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from rentlens.llm.columns import unused_name
 from rentlens.llm.components import connected_components
 from rentlens.llm.shingles import mix, shingle_set
 from rentlens.session import materialize
@@ -56,7 +57,17 @@ def find_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     nothing. Repeated rows are repeated in the result. A row without doc_id
     takes part in links; it is kept only when its group has no doc_id at all.
     """
-    sets = materialize(docs.select("doc_id", "text").mapInArrow(_sketcher(likeness), _SKETCH))
+    labelled = _labelled(docs, likeness)
+    first = labelled.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("first_id"))
+    component_id = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
+    return labelled.join(first, "component", "left").select(
+        "doc_id", "n_shingles", component_id.alias("component_id"),
+        F.col("doc_id").eqNullSafe(component_id).alias("kept"))
+
+
+def _labelled(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """(doc_id, text_key, n_shingles, component) per document; linked documents have the same component."""
+    sets = materialize(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(_sketcher(likeness), _SKETCH))
     members = materialize(_table_members(sets, likeness))
     candidates = materialize(
         sets.join(members.select("set_key").distinct(), "set_key", "left_semi")
@@ -67,20 +78,27 @@ def find_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
         "component", F.coalesce("component", "set_key"))
     rest = _confirmed(_pairs(known, likeness, hubs=False), candidates, likeness)
     groups = connected_components(near.unionByName(rest))
-    labelled = sets.select("doc_id", "n_shingles", "set_key").join(
-        groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key"))
-    first = labelled.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("first_id"))
-    component_id = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
-    return labelled.join(first, "component", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"),
-        F.col("doc_id").eqNullSafe(component_id).alias("kept"))
+    return sets.select("doc_id", "text_key", "n_shingles", "set_key").join(
+        groups.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component", "set_key").alias("component"))
 
 
 def keep_one_of_each(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """``docs`` without near duplicates: of each group the row of the smallest doc_id stays, whole."""
-    kept = find_groups(docs, likeness).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` without near duplicates: of each group the row of the smallest doc_id stays, whole.
+
+    Rows without doc_id come last in their group. Different texts that are not
+    alike all stay, also when they have the same doc_id or none; of rows with
+    equal doc_id and text one stays.
+    """
+    labelled = _labelled(docs, likeness)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    first = labelled.filter("n_shingles > 0").groupBy("component").agg(F.min(place).alias("first")).select("first")
+    kept = first.unionByName(labelled.filter("n_shingles = 0").select(place.alias("first")).distinct()).select(
+        F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_text"))
+    text_key = unused_name(docs, "text_key")
+    keyed = docs.withColumn(text_key, F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(kept["kept_id"]) & (keyed[text_key] == kept["kept_text"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", text_key]).drop(text_key)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +106,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_groups(read_table(spark, tables_dir, "documents"), Likeness(width=3, percent=85))
 
 
-_SKETCH = ("doc_id long, n_shingles long, set_key binary, shingles array<long>, "
+_SKETCH = ("doc_id long, text_key long, n_shingles long, set_key binary, shingles array<long>, "
            "left_keys array<long>, right_keys array<long>, profile binary")
 
 
@@ -108,15 +126,15 @@ def _sketcher(likeness: Likeness):
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([
-            ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("shingles", pa.list_(pa.int64())),
+            ("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("shingles", pa.list_(pa.int64())),
             ("left_keys", pa.list_(pa.int64())), ("right_keys", pa.list_(pa.int64())), ("profile", pa.binary())])
         rows, size = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text, text_key in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 shingles = shingle_set(text.as_py(), likeness.width)
                 key = keys(shingles) if len(shingles) else np.empty(0, np.int64)
                 groups = np.bincount((shingles % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE)
-                rows.append((doc_id, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), shingles.view(np.int64),
+                rows.append((doc_id, text_key, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), shingles.view(np.int64),
                              key[:likeness.keys], key[likeness.keys:], np.minimum(groups, 255).astype(np.uint8).tobytes()))
                 size += shingles.nbytes
                 if size > BATCH_BYTES:

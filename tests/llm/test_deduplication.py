@@ -51,6 +51,14 @@ def test_one_of_each_group_stays_whole(spark, documents):
     assert keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_different_texts_stay_without_ids_of_their_own(spark, documents):
+    texts = ["one text of some words", "another text, quite unlike it", "a third one without any likeness"]
+    rows = [(i, text) for i in (None, 5) for text in texts[:2]] + [(None, texts[2]), (None, texts[2]), (7, None), (None, "")]
+    kept = keep_one_of_each(documents(rows)).collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept) == sorted(
+        [("5", texts[0]), ("5", texts[1]), ("None", texts[2]), ("7", "None"), ("None", "")])
+
+
 def test_lines_stay_in_their_last_document_only(spark, documents):
     line, other = "This notice is long enough to be looked at.", "This one is long as well, but it is rare here."
     rows = [(i, f"text {i}\n {line.upper() if i % 2 else line}\t\n{other if i < 4 else ''}") for i in range(9)]
