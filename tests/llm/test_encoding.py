@@ -171,7 +171,7 @@ def test_a_phone_number_has_one_surrogate_in_all_forms(code, forms):
 def test_short_names_have_distinct_surrogates(spark, documents):
     """More names of two letters than half of all that can be drawn, and more given names than the lists hold."""
     surnames = [a + b for a in "BCDFGHJKLMNPRSTVW" for b in "aeiou"][:60]
-    names = [(given, surname) for given, surname in zip([*NAMES["latin", "m"], *(f"Jo{a}" for a in "bcdfghjklm")] * 3, surnames)]
+    names = [(given, surname) for given, surname in zip([*NAMES["latin", "m"], *(f"Jo{a}" for a in "bcdfghjklm")] * 5, surnames)]
     rows = [(i, f"Mr {given} {surname} is here") for i, (given, surname) in enumerate(names)]
     made = {r.doc_id: r.text.split()[1:3] for r in replace_private(documents(rows), b"key").collect()}
     for part in (0, 1):
