@@ -38,13 +38,12 @@ def audit(docs: DataFrame, least_docs: int = 30, top: int = 50) -> DataFrame:
     its smoothed shares; a language without common terms has distances of 0.
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    common = _term_counts(docs.select("lang", F.lit("").alias("source"), "text")).groupBy("lang", "term").agg(
-        F.sum("docs").alias("docs"), F.sum("count").alias("lang_count")).filter(F.col("docs") >= least_docs)
-    terms = materialize(common.select("lang", "term", "lang_count", F.monotonically_increasing_id().alias("term_id")))
-    counts = materialize(_term_counts(docs).join(terms, ["lang", "term"]).groupBy("lang", "source", "term_id", "term", "lang_count").agg(
-        F.sum("count").alias("count")))
+    common = _term_counts(docs.select("lang", F.lit("").alias("source"), "text"), once_a_text=True).groupBy("lang", "term").agg(
+        F.sum("count").alias("docs")).filter(F.col("docs") >= least_docs)
+    terms = materialize(common.select("lang", "term", F.monotonically_increasing_id().alias("term_id")))
+    counts = materialize(_term_counts(docs).join(terms, ["lang", "term"]).groupBy("lang", "source", "term_id", "term").agg(F.sum("count").alias("count")))
 
-    langs = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"), F.sum("lang_count").alias("lang_total"))
+    langs = counts.groupBy("lang").agg(F.countDistinct("term_id").alias("n_terms"), F.sum("count").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     sources = materialize(docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
                           .fillna(0, ["total", "n_terms", "lang_total"]))
@@ -71,7 +70,8 @@ def _share(count: str, total: str) -> Column:
 
 
 def _telling_terms(counts: DataFrame, sources: DataFrame) -> DataFrame:
-    shares = counts.join(sources, ["lang", "source"]).select(
+    in_lang = counts.groupBy("lang", "term_id").agg(F.sum("count").alias("lang_count"))
+    shares = counts.join(in_lang, ["lang", "term_id"]).join(sources, ["lang", "source"]).select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
         (_share("count", "total") - _share("lang_count", "lang_total")).alias("value"))
     return shares.filter("value > 0")
@@ -156,9 +156,9 @@ def overlap(a: np.ndarray, b: np.ndarray, stride: int = 256) -> tuple[np.ndarray
     return places[0], places[1]
 
 
-def _term_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, count, docs): sums over the rows that a worker read, several rows per term in all."""
-    return docs.select("lang", "source", "text").mapInArrow(_count, "lang string, source string, term string, count long, docs long")
+def _term_counts(docs: DataFrame, once_a_text: bool = False) -> DataFrame:
+    """(lang, source, term, count): sums over the rows that a worker read, several rows per term in all."""
+    return docs.select("lang", "source", "text").mapInArrow(_counter(once_a_text), "lang string, source string, term string, count long")
 
 
 def _pieces(text: bytes) -> Iterator[list[bytes]]:
@@ -170,28 +170,26 @@ def _pieces(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    groups: dict[tuple, tuple[Counter, Counter]] = {}
-
-    def rows() -> Iterator[pa.RecordBatch]:
-        for (lang, source), (counts, docs) in groups.items():
+def _counter(once_a_text: bool):
+    def rows(groups: dict[tuple, Counter]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), counts in groups.items():
             same = lambda value: pa.array([value] * len(counts), pa.string())
-            yield pa.RecordBatch.from_arrays([
-                same(lang), same(source), pa.array(counts.keys(), pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64()),
-                pa.array([docs[t] for t in counts], pa.int64())], names=["lang", "source", "term", "count", "docs"])
-        groups.clear()
-
-    counted = 0
-    for batch in batches:
-        for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).cast(pa.binary())):
-            counts, docs = groups.setdefault((lang, source), (Counter(), Counter()))
-            before, seen = len(counts), set()
-            for words in _pieces(text.as_py().translate(LETTERS)):
-                counts.update(words)
-                seen.update(words)
-            docs.update(seen)
-            counted += len(counts) - before
-            if counted > COUNTED:
-                yield from rows()
-                counted = 0
-    yield from rows()
+            yield pa.RecordBatch.from_arrays([same(lang), same(source), pa.array(counts.keys(), pa.binary()).cast(pa.string()),
+                                              pa.array(counts.values(), pa.int64())], names=["lang", "source", "term", "count"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups, counted = {}, 0
+        for batch in batches:
+            for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).cast(pa.binary())):
+                counts = groups.setdefault((lang, source), Counter())
+                before = len(counts)
+                pieces = _pieces(text.as_py().translate(LETTERS))
+                for words in [set().union(*pieces)] if once_a_text else pieces:
+                    counts.update(words)
+                counted += len(counts) - before
+                if counted > COUNTED:
+                    yield from rows(groups)
+                    groups, counted = {}, 0
+        yield from rows(groups)
+
+    return count
