@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from rentlens.session import materialize
 from rentlens.sources.tables import read_table
 
 PROFILE = 64
-BATCH_BYTES = 8 << 20
+BATCH_ROWS, BATCH_BYTES = 10_000, 8 << 20
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,9 @@ class Likeness:
     ``keys``, ``rows``: keys per collection and MinHash values per key. At the
     defaults a pair of 85 % likeness is missed by all 64 tables once in 14,000
     times, one of 80 % once in 1,800.
-    ``block``: members of one table compared at once; a table with more is
-    compared in pairs of such blocks, spread over tasks.
+    ``block``: members of one table compared at once. A table with more is cut
+    into such blocks, each gathered around a few of its members; these then meet
+    in turn, so that the work grows with the number of members.
     """
 
     width: int = 5
@@ -67,17 +69,18 @@ def find_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
 
 def _labelled(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """(doc_id, text_key, n_shingles, component) per document; linked documents have the same component."""
-    sets = materialize(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(_sketcher(likeness), _SKETCH))
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    sets = materialize(keyed.mapInArrow(_sketcher(likeness), _SKETCH))
     members = materialize(_table_members(sets, likeness))
-    candidates = materialize(
-        sets.join(members.select("set_key").distinct(), "set_key", "left_semi")
-        .select("set_key", "shingles").dropDuplicates(["set_key"]))
-    near = materialize(_confirmed(_pairs(members, likeness, hubs=True), candidates, likeness))
+    gathered = _gathered(members, likeness)
+    full = materialize(_full_sets(keyed, sets, gathered, likeness))
+    near = materialize(_confirmed(gathered, full, likeness))
     groups = connected_components(near)
     known = members.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
-    rest = _confirmed(_pairs(known, likeness, hubs=False), candidates, likeness)
-    groups = connected_components(near.unionByName(rest))
+    rest = materialize(_pairs_between_groups(known, likeness))
+    more = materialize(_full_sets(keyed, sets, rest, likeness, loaded=full))
+    groups = connected_components(near.unionByName(_confirmed(rest, full.unionByName(more), likeness)))
     return sets.select("doc_id", "text_key", "n_shingles", "set_key").join(
         groups.withColumnRenamed("node", "set_key"), "set_key", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("component", "set_key").alias("component"))
@@ -106,7 +109,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_groups(read_table(spark, tables_dir, "documents"), Likeness(width=3, percent=85))
 
 
-_SKETCH = ("doc_id long, text_key long, n_shingles long, set_key binary, shingles array<long>, "
+_SKETCH = ("doc_id long, text_key long, n_shingles long, set_key binary, "
            "left_keys array<long>, right_keys array<long>, profile binary")
 
 
@@ -126,7 +129,7 @@ def _sketcher(likeness: Likeness):
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([
-            ("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("shingles", pa.list_(pa.int64())),
+            ("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()),
             ("left_keys", pa.list_(pa.int64())), ("right_keys", pa.list_(pa.int64())), ("profile", pa.binary())])
         rows, size = [], 0
         for batch in batches:
@@ -134,10 +137,10 @@ def _sketcher(likeness: Likeness):
                 shingles = shingle_set(text.as_py(), likeness.width)
                 key = keys(shingles) if len(shingles) else np.empty(0, np.int64)
                 groups = np.bincount((shingles % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE)
-                rows.append((doc_id, text_key, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), shingles.view(np.int64),
+                rows.append((doc_id, text_key, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
                              key[:likeness.keys], key[likeness.keys:], np.minimum(groups, 255).astype(np.uint8).tobytes()))
-                size += shingles.nbytes
-                if size > BATCH_BYTES:
+                size += 1
+                if size == BATCH_ROWS:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
                     rows, size = [], 0
         if rows:
@@ -166,28 +169,52 @@ def _table_members(sets: DataFrame, likeness: Likeness) -> DataFrame:
     return tables.join(full, "table_key").join(profiles, "set_key")
 
 
-def _pairs(members: DataFrame, likeness: Likeness, hubs: bool) -> DataFrame:
-    """Distinct pairs (a, b) of sets that meet in a table and whose profiles allow a link.
+def _gathered(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pairs (a, b) of sets that may be linked, enough to gather most of each group around a few of its members.
 
-    With ``hubs``, every member is paired with one well-connected member only,
-    which is enough to gather most of a group; for that, one table per key
-    serves. Without, all pairs of different components are returned, each by the
-    first table in which the two meet.
+    One table per key serves for that. Each block of a table is compared with
+    itself only; the members around which others gathered go on to the next
+    turn, until a table fits one block.
+    """
+    rest, found = members.filter(F.col("table") % (likeness.keys + 1) == 0).drop("members"), []
+    while not found or not rest.isEmpty():
+        sized = rest.groupBy("table_key").agg(F.ceil(F.count(F.lit(1)) / likeness.block).cast("int").alias("blocks"))
+        block = F.pmod(F.xxhash64("set_key"), "blocks").cast("int")
+        placed = rest.join(sized, "table_key").withColumns({"own": block, "low": block, "high": block, "component": F.col("set_key")})
+        found.append(materialize(_compared(placed, likeness, hubs=True)))
+        hubs = found[-1].join(sized.filter("blocks > 1"), "table_key", "left_semi").select("table_key", F.col("a").alias("set_key")).distinct()
+        rest = materialize(rest.join(hubs, ["table_key", "set_key"], "left_semi"))
+    return materialize(_distinct_pairs(reduce(DataFrame.unionByName, found)))
+
+
+def _pairs_between_groups(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """All pairs (a, b) of different components that meet in a table and may be linked, each from the first table they share.
+
+    In a table, members of its largest component needn't meet each other, so
+    their blocks are only compared with those of the others.
     """
-    if hubs:
-        members = members.filter(F.col("table") % (likeness.keys + 1) == 0)
-    else:
-        split = members.groupBy("table_key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-        members = members.join(split.select("table_key"), "table_key", "left_semi")
-    blocks = F.ceil(F.col("members") / likeness.block).cast("int")
-    own = F.pmod(F.xxhash64("set_key"), blocks).cast("int")
-    component = F.col("set_key" if hubs else "component").alias("component")
-    grouped = (members.select("table_key", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-                              "table", "set_key", component, "n_shingles", "profile", "keys")
-               .select("table_key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own",
-                       "table", "set_key", "component", "n_shingles", "profile", "keys")
+    sizes = members.groupBy("table_key", "component").agg(F.count(F.lit(1)).alias("size"))
+    split = sizes.groupBy("table_key").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.max("size").alias("n_main"),
+                                           F.sum("size").alias("n_all")).filter("n_main < n_all")
+    count = lambda size: F.ceil(size / likeness.block).cast("int")
+    placed = members.join(split, "table_key").withColumns({
+        "is_main": F.col("component") == F.col("main"), "mains": count(F.col("n_main")), "others": count(F.col("n_all") - F.col("n_main"))})
+    placed = placed.withColumn("own", F.when(F.col("is_main"), F.pmod(F.xxhash64("set_key"), "mains"))
+                               .otherwise(F.col("mains") + F.pmod(F.xxhash64("set_key"), "others")).cast("int"))
+    met = F.sequence(F.when(F.col("is_main"), F.col("mains")).otherwise(0), F.col("mains") + F.col("others") - 1)
+    placed = placed.withColumn("other", F.explode(met)).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    return _distinct_pairs(_compared(placed, likeness, hubs=False))
+
+
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _compared(placed: DataFrame, likeness: Likeness, hubs: bool) -> DataFrame:
+    """(table_key, a, b): pairs within each group of table_key, low and high whose profiles allow a link."""
+    grouped = (placed.select("table_key", "low", "high", "own", "table", "set_key", "component", "n_shingles", "profile", "keys")
                .repartition("table_key", "low", "high").sortWithinPartitions("table_key", "low", "high"))
-    return grouped.mapInArrow(_comparer(likeness, hubs), "a binary, b binary").distinct()
+    return grouped.mapInArrow(_comparer(likeness, hubs), "table_key long, a binary, b binary")
 
 
 def _comparer(likeness: Likeness, hubs: bool):
@@ -231,16 +258,17 @@ def _comparer(likeness: Likeness, hubs: bool):
             sizes, keys = rows["n_shingles"].to_numpy(), rows["set_key"].to_pylist()
             component = np.unique(np.array(rows["component"].to_pylist(), "S16"), return_inverse=True)[1]
             held = rows["keys"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-            own, table, low, high = (rows[name].to_numpy() for name in ("own", "table", "low", "high"))
+            own, table, low, high, table_key = (rows[name].to_numpy() for name in ("own", "table", "low", "high", "table_key"))
             found = set()
             for start, end in zip(edges, edges[1:]):
                 allowed = possible(profiles[start:end], sizes[start:end], component[start:end])
                 if allowed.any():
                     pairs = spokes(allowed) if hubs else first_met(
                         allowed, held[start:end], own[start:end], table[start], low[start] == high[start])
-                    found.update(tuple(sorted((keys[start + i], keys[start + j]))) for i, j in pairs)
+                    found.update((int(table_key[start]), keys[start + i], keys[start + j]) for i, j in pairs)
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(side, pa.binary()) for side in zip(*found)], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.binary(), pa.binary()))],
+                                                 names=["table_key", "a", "b"])
 
     return compare
 
@@ -265,6 +293,35 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[
         yield rest, [0, len(rest)]
 
 
+def _full_sets(keyed: DataFrame, sets: DataFrame, pairs: DataFrame, likeness: Likeness, loaded: DataFrame | None = None) -> DataFrame:
+    """(set_key, shingles) of the sets in ``pairs`` that aren't yet ``loaded``, read again from one text of each."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    if loaded is not None:
+        wanted = wanted.join(loaded.select("set_key"), "set_key", "left_anti")
+    text = F.min(F.struct("doc_id", "text_key")).alias("of")
+    chosen = materialize(sets.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(text).select(
+        "set_key", F.col("of.doc_id").alias("of_id"), F.col("of.text_key").alias("of_text")))
+    texts = keyed.join(chosen, keyed["doc_id"].eqNullSafe(chosen["of_id"]) & (keyed["text_key"] == chosen["of_text"])).select("set_key", "text")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, size = [], 0
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                rows.append((key, shingle_set(text.as_py(), likeness.width).view(np.int64)))
+                size += rows[-1][1].nbytes
+                if size > BATCH_BYTES:
+                    yield _set_rows(rows)
+                    rows, size = [], 0
+            if rows:
+                yield _set_rows(rows)
+
+    return texts.mapInArrow(read, "set_key binary, shingles array<long>").dropDuplicates(["set_key"])
+
+
+def _set_rows(rows: list[tuple[bytes, np.ndarray]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.list_(pa.int64())))], names=["set_key", "shingles"])
+
+
 def _confirmed(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs whose full shingle sets are alike enough."""
     side = lambda name: candidates.select(F.col("set_key").alias(name), F.col("shingles").alias(f"{name}_shingles"))
