@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from rentlens.llm.shingles import shingle_set
 
@@ -68,6 +68,22 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     return _likeness(a, b)
 
 
+def compare_versions(docs: DataFrame) -> DataFrame:
+    """Fingerprints of texts and of their edited versions, and how near each text is to that version and to its neighbour.
+
+    Takes (doc_id, text, edited, next_text) and returns doc_id, n_chars,
+    edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next.
+    Null texts count as empty. Rows keep their ids, also null or repeated ones.
+    """
+    text, edited, following = (F.coalesce(c, F.lit("")) for c in ("text", "edited", "next_text"))
+    prints = docs.select("doc_id", F.char_length(text).cast("long").alias("n_chars"), F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
+                         fingerprint(text).alias("fingerprint"), fingerprint(edited).alias("edited_fingerprint"),
+                         fingerprint(following).alias("next_fingerprint"))
+    return prints.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+                         likeness("fingerprint", "next_fingerprint").alias("near_next"))
+
+
 @F.pandas_udf(T.StringType())
 def _fingerprint(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: to_text(sketch(text)))
