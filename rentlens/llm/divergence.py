@@ -14,6 +14,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from rentlens.session import materialize
@@ -25,6 +26,8 @@ SMOOTHING = 5
 #: Sources compared by one task with as many others, terms of one task's arrays, and terms a worker counts before it sends them on.
 BLOCK, SLICE, COUNTED = 16, 1 << 16, 400_000
 PIECE = 1 << 20
+#: Size in bits of the filter by which workers leave out rare terms before they send any, whatever the number of terms.
+FILTER_BITS = 1 << 24
 
 
 def audit(docs: DataFrame, least_docs: int = 30, top: int = 50) -> DataFrame:
@@ -38,10 +41,10 @@ def audit(docs: DataFrame, least_docs: int = 30, top: int = 50) -> DataFrame:
     its smoothed shares; a language without common terms has distances of 0.
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    common = _term_counts(docs.select("lang", F.lit("").alias("source"), "text"), once_a_text=True).groupBy("lang", "term").agg(
+    common = _term_counts(docs.select("lang", F.lit("").alias("source"), "text")).groupBy("lang", "term").agg(
         F.sum("count").alias("docs")).filter(F.col("docs") >= least_docs)
     terms = materialize(common.select("lang", "term", F.monotonically_increasing_id().alias("term_id")))
-    counts = materialize(_term_counts(docs).join(terms, ["lang", "term"]).groupBy("lang", "source", "term_id", "term").agg(F.sum("count").alias("count")))
+    counts = materialize(_term_counts(docs, likely=_term_filter(terms)).join(terms, ["lang", "term"]).groupBy("lang", "source", "term_id", "term").agg(F.sum("count").alias("count")))
 
     langs = counts.groupBy("lang").agg(F.countDistinct("term_id").alias("n_terms"), F.sum("count").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
@@ -156,9 +159,22 @@ def overlap(a: np.ndarray, b: np.ndarray, stride: int = 256) -> tuple[np.ndarray
     return places[0], places[1]
 
 
-def _term_counts(docs: DataFrame, once_a_text: bool = False) -> DataFrame:
-    """(lang, source, term, count): sums over the rows that a worker read, several rows per term in all."""
-    return docs.select("lang", "source", "text").mapInArrow(_counter(once_a_text), "lang string, source string, term string, count long")
+def _term_filter(terms: DataFrame) -> np.ndarray:
+    """A bit for the hash of every term. Other terms may share a bit, so what passes the filter must still be looked up."""
+    bit = F.pmod(F.xxhash64("term"), F.lit(FILTER_BITS))
+    words = terms.groupBy(F.shiftright(bit, 5).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(31)).cast("int"))).alias("bits")).toPandas()
+    held = np.zeros(FILTER_BITS // 32, np.uint32)
+    held[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+    return held
+
+
+def _term_counts(docs: DataFrame, likely: np.ndarray | None = None) -> DataFrame:
+    """(lang, source, term, count): sums over the rows that a worker read, several rows per term in all.
+
+    With a filter of terms, counts occurrences of the terms that pass it;
+    without, the texts that hold each term.
+    """
+    return docs.select("lang", "source", "text").mapInArrow(_counter(likely), "lang string, source string, term string, count long")
 
 
 def _pieces(text: bytes) -> Iterator[list[bytes]]:
@@ -170,12 +186,16 @@ def _pieces(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
-def _counter(once_a_text: bool):
+def _counter(likely: np.ndarray | None):
     def rows(groups: dict[tuple, Counter]) -> Iterator[pa.RecordBatch]:
-        for (lang, source), counts in groups.items():
-            same = lambda value: pa.array([value] * len(counts), pa.string())
-            yield pa.RecordBatch.from_arrays([same(lang), same(source), pa.array(counts.keys(), pa.binary()).cast(pa.string()),
-                                              pa.array(counts.values(), pa.int64())], names=["lang", "source", "term", "count"])
+        for (lang, source), counted in groups.items():
+            terms, counts = pa.array(counted.keys(), pa.binary()), pa.array(counted.values(), pa.int64())
+            if likely is not None:
+                bits = np.fromiter((xxhash.xxh64_intdigest(term, 42) for term in counted), np.uint64, len(counted)) % np.uint64(FILTER_BITS)
+                passed = pa.array((likely[bits >> np.uint64(5)] >> (bits & np.uint64(31)).astype(np.uint32) & 1).astype(bool))
+                terms, counts = terms.filter(passed), counts.filter(passed)
+            same = lambda value: pa.array([value] * len(terms), pa.string())
+            yield pa.RecordBatch.from_arrays([same(lang), same(source), terms.cast(pa.string()), counts], names=["lang", "source", "term", "count"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups, counted = {}, 0
@@ -184,7 +204,7 @@ def _counter(once_a_text: bool):
                 counts = groups.setdefault((lang, source), Counter())
                 before = len(counts)
                 pieces = _pieces(text.as_py().translate(LETTERS))
-                for words in [set().union(*pieces)] if once_a_text else pieces:
+                for words in [set().union(*pieces)] if likely is None else pieces:
                     counts.update(words)
                 counted += len(counts) - before
                 if counted > COUNTED:
