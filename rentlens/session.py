@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and staged tables.
@@ -45,10 +49,22 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/rentlens/materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with _shuffle_files_dropped(spark):
+        df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def _shuffle_files_dropped(spark: SparkSession) -> Iterator[None]:
+    """Queries run within delete their shuffle files as they end, not when the driver next collects garbage."""
+    before = spark.conf.get(DROP_SHUFFLE_FILES, "false")
+    spark.conf.set(DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(DROP_SHUFFLE_FILES, before)
+
+
 def cluster_settings(total_cores: int, input_bytes: int, target_partition_bytes: int = 256 << 20,
                      broadcast_bytes: int = 64 << 20) -> dict[str, str]:
     """Session settings sized for a cluster and an input size.
