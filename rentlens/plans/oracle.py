@@ -7,7 +7,7 @@ extraction, streams, writes) have no entry here; their tests use other means.
 
 from __future__ import annotations
 
-from rentlens.plans import quality_jobs, rate_jobs, report_jobs, risk_jobs, scoring_jobs, warehouse_jobs
+from rentlens.plans import property_jobs, quality_jobs, rate_jobs, report_jobs, risk_jobs, scoring_jobs, warehouse_jobs
 
 REFERENCE_SQL = {
     "listing_quality_gate": quality_jobs.QUALITY_GATE_SQL,
@@ -34,6 +34,8 @@ REFERENCE_SQL = {
     "run_row_counts": warehouse_jobs.RUN_ROW_COUNTS_SQL,
     "batch_reconciliation": warehouse_jobs.BATCH_RECONCILIATION_SQL,
     "scan_fact_table": warehouse_jobs.SCAN_FACT_TABLE_SQL,
+    "load_dim_properties": property_jobs.DIM_PROPERTIES_SQL,
+    "facts_with_dimensions": property_jobs.FACTS_WITH_DIMENSIONS_SQL,
 }
 
 # Statements for jobs with an open processing-instant column; compared on the other columns.

@@ -10,6 +10,7 @@ from rentlens.operators.rates import rates_from_pages, with_index_rate
 from rentlens.session import materialize, run_folder
 from rentlens.sources import warehouse
 from rentlens.sources.tables import read_table
+from rentlens.sources.versions import VersionedTables
 
 
 def extract_index_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,12 +29,9 @@ def rate_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse's rate table after filling it from all fetched pages; inconsistent records are set aside."""
-    run = run_folder(spark, "rate_history")
-    warehouse.create_if_absent(spark, run)
-    rates = materialize(rates_from_pages(read_table(spark, tables_dir, "rate_snapshots")).drop("html"))
-    warehouse.fill_rate_history(spark, run, rates)
-    rates.filter(~F.col("consistent")).write.parquet(f"{run}/inconsistent_rates")
-    return warehouse.read_table(spark, run, "ref_taux")
+    tables = VersionedTables(spark, run_folder(spark, "rate_history"))
+    warehouse.fill_rate_history(tables, materialize(rates_from_pages(read_table(spark, tables_dir, "rate_snapshots")).drop("html")))
+    return tables.read("ref_taux")
 
 
 def attach_batch_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

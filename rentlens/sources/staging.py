@@ -74,10 +74,7 @@ def stage_batches(listings: DataFrame, risks: DataFrame, rates: DataFrame, batch
     """
     lines = staged_lines(listings, risks, rates, batches).select("batch_id", "input", "value", "part")
     spark = lines.sparkSession
-    # An explicit partition count keeps adaptive execution from merging the
-    # write into a few tasks: the cost here is per file, so it needs every core.
-    writers = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    writer = lines.repartition(writers, "batch_id", "part").drop("part").write.partitionBy("batch_id", "input")
+    writer = lines.repartition(_writers(spark), "batch_id", "part").drop("part").write.partitionBy("batch_id", "input")
     if path_exists(spark, root):
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -86,6 +83,11 @@ def stage_batches(listings: DataFrame, risks: DataFrame, rates: DataFrame, batch
     return input_counts(listings, risks, rates, batches)
 
 
+def _writers(spark: SparkSession) -> int:
+    """Tasks of a write of many small files. A stated number keeps adaptive execution from merging it into a few tasks."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def input_counts(listings: DataFrame, risks: DataFrame, rates: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch in ``batches``: its listings and risk rows, and whether it has a rate row."""
     per_input = [
@@ -146,7 +148,10 @@ def score_staged(spark: SparkSession, root: str, out: str) -> RunCounts:
     fields = [f.name for f in SCORED_SCHEMA.fields]
     rows = scored.select("batch_id", F.to_json(F.struct(*fields)).alias("value"))
     blank = lines.select("batch_id").distinct().withColumn("value", F.lit(""))
-    rows.unionByName(blank).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").text(out)
+    # The cost is per file: one per batch, written by every core, and a plain append where there is nothing to replace.
+    writer = rows.unionByName(blank).repartition(_writers(spark), "batch_id").write.partitionBy("batch_id")
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic") if path_exists(spark, out) else writer.mode("append")
+    writer.text(out)
     return RunCounts(seen, written)
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["listing_feed", "feed_messages", "risk_replies", "rate_snapshots", "loaded_facts", "communes",
-          "commune_risks", "batch_rates"]
+          "commune_risks", "batch_rates", "property_records"]
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -27,7 +27,7 @@ def test_price_filter_reaches_the_scan(spark, sf001):
 
 
 def test_load_reads_only_fact_keys_for_the_anti_join(spark, sf001):
-    plan = plan_of(warehouse_jobs.load_fact_listings(spark, sf001))
+    plan = plan_of(warehouse_jobs.new_listing_ids(spark, sf001))
     assert "ReadSchema: struct<listing_id:string>" in plan
     assert "LeftSemi" in plan and "LeftAnti" in plan
 

@@ -7,6 +7,7 @@ from rentlens.operators.asof import latest_before
 from rentlens.schemas import LISTING_SCHEMA, MESSAGE_SCHEMA
 from rentlens.sources import staging, warehouse
 from rentlens.sources import messages as msg
+from rentlens.sources.versions import VersionedTables
 from rentlens.streaming.jobs import with_rate_of_their_time
 
 DAY = dt.datetime(2026, 3, 1)
@@ -66,14 +67,13 @@ def test_staged_batches_are_scored_from_their_own_files(spark, scratch):
 
 
 def test_rate_history_has_one_row_per_date(spark, scratch):
-    target = f"{scratch}/rate_history_by_hand"
-    warehouse.create_if_absent(spark, target)
+    tables = VersionedTables(spark, f"{scratch}/rate_history_by_hand")
     schema = "page_id long, fetched_at timestamp_ntz, date_valeur string, taux_nominal_20ans double, taux_usure double, consistent boolean"
     first = [(1, at(1), "2026-03-01", 4.0, 5.0, True), (2, at(2), "2026-03-01", 4.1, 5.1, True), (3, at(3), "2026-03-01", 9.0, 1.0, False)]
     later = [(4, at(4), "2026-03-01", 4.2, 5.2, True), (5, at(4), "2026-03-02", 4.3, 5.3, True)]
     seen = []
     for rows in (first, first, later):
-        warehouse.fill_rate_history(spark, target, spark.createDataFrame(rows, schema))
+        warehouse.fill_rate_history(tables, spark.createDataFrame(rows, schema))
         seen.append(sorted((str(r.date_valeur), r.taux_interet_moyen, r.taux_usure)
-                           for r in warehouse.read_table(spark, target, "ref_taux").collect()))
+                           for r in tables.read("ref_taux").collect()))
     assert seen == [[("2026-03-01", 4.1, 5.1)], [("2026-03-01", 4.1, 5.1)], [("2026-03-01", 4.2, 5.2), ("2026-03-02", 4.3, 5.3)]]
