@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -26,7 +27,8 @@ from rentlens.llm.shingles import mix, shingle_set
 from rentlens.session import materialize
 from rentlens.sources.tables import read_table
 
-PROFILE = 64
+#: Bins in which a set's hashes are counted: a few for every set in a table, more for those that may be linked.
+PROFILE, FINE_PROFILE = 64, 1024
 BATCH_ROWS, BATCH_BYTES = 10_000, 8 << 20
 
 
@@ -136,9 +138,8 @@ def _sketcher(likeness: Likeness):
             for doc_id, text, text_key in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 shingles = shingle_set(text.as_py(), likeness.width)
                 key = keys(shingles) if len(shingles) else np.empty(0, np.int64)
-                groups = np.bincount((shingles % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE)
                 rows.append((doc_id, text_key, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
-                             key[:likeness.keys], key[likeness.keys:], np.minimum(groups, 255).astype(np.uint8).tobytes()))
+                             key[:likeness.keys], key[likeness.keys:], _profile(shingles, PROFILE)))
                 size += 1
                 if size == BATCH_ROWS:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
@@ -149,6 +150,11 @@ def _sketcher(likeness: Likeness):
     return sketch
 
 
+def _profile(shingles: np.ndarray, bins: int) -> bytes:
+    """Hashes per bin, up to 255. Two sets differ by at least the differences of their profiles."""
+    return np.minimum(np.bincount((shingles % np.uint64(bins)).astype(np.int64), minlength=bins), 255).astype(np.uint8).tobytes()
+
+
 def _table_members(sets: DataFrame, likeness: Likeness) -> DataFrame:
     """(table_key, table, set_key, n_shingles, profile, keys) for every table entry that at least two sets share.
 
@@ -294,7 +300,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[
 
 
 def _full_sets(keyed: DataFrame, sets: DataFrame, pairs: DataFrame, likeness: Likeness, loaded: DataFrame | None = None) -> DataFrame:
-    """(set_key, shingles) of the sets in ``pairs`` that aren't yet ``loaded``, read again from one text of each."""
+    """(set_key, n_shingles, profile, shingles) of the sets in ``pairs`` that aren't yet ``loaded``, read again from one text of each."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     if loaded is not None:
         wanted = wanted.join(loaded.select("set_key"), "set_key", "left_anti")
@@ -307,25 +313,41 @@ def _full_sets(keyed: DataFrame, sets: DataFrame, pairs: DataFrame, likeness: Li
         for batch in batches:
             rows, size = [], 0
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                rows.append((key, shingle_set(text.as_py(), likeness.width).view(np.int64)))
-                size += rows[-1][1].nbytes
+                shingles = shingle_set(text.as_py(), likeness.width)
+                rows.append((key, len(shingles), _profile(shingles, FINE_PROFILE), shingles.view(np.int64)))
+                size += shingles.nbytes
                 if size > BATCH_BYTES:
                     yield _set_rows(rows)
                     rows, size = [], 0
             if rows:
                 yield _set_rows(rows)
 
-    return texts.mapInArrow(read, "set_key binary, shingles array<long>").dropDuplicates(["set_key"])
+    return texts.mapInArrow(read, "set_key binary, n_shingles long, profile binary, shingles array<long>").dropDuplicates(["set_key"])
 
 
-def _set_rows(rows: list[tuple[bytes, np.ndarray]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.list_(pa.int64())))], names=["set_key", "shingles"])
+def _set_rows(rows: list[tuple]) -> pa.RecordBatch:
+    types = (pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["set_key", "n_shingles", "profile", "shingles"])
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs whose full shingle sets are alike enough."""
-    side = lambda name: candidates.select(F.col("set_key").alias(name), F.col("shingles").alias(f"{name}_shingles"))
+    """The pairs whose full shingle sets are alike enough.
+
+    Full sets only travel for pairs that a finer profile doesn't rule out.
+    """
+    def side(name: str, *columns: str) -> DataFrame:
+        return candidates.select(F.col("set_key").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+
+    def beside(some: DataFrame, *columns: str) -> DataFrame:
+        return some.join(side("a", *columns), "a").join(side("b", *columns), "b")
+
+    @F.pandas_udf("long")
+    def apart(left: pd.Series, right: pd.Series) -> pd.Series:
+        counts = [np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, FINE_PROFILE).astype(np.int16) for profiles in (left, right)]
+        return pd.Series(np.abs(counts[0] - counts[1]).sum(1, dtype=np.int64))
+
+    enough = lambda common, total: 100 * common >= likeness.percent * (total - common)
+    total = F.col("a_n_shingles") + F.col("b_n_shingles")
+    possible = materialize(beside(pairs, "n_shingles", "profile").filter(enough((total - apart("a_profile", "b_profile")) / 2, total)).select("a", "b"))
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select(
-        "a", "b", common.alias("common"), (F.size("a_shingles") + F.size("b_shingles")).alias("total"))
-    return both.filter(100 * F.col("common") >= likeness.percent * (F.col("total") - F.col("common"))).select("a", "b")
+    return beside(possible, "n_shingles", "shingles").filter(enough(common, total)).select("a", "b")
