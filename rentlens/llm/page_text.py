@@ -2,18 +2,21 @@
 
 Every page scores its containers by the text they hold; each host's pages vote
 on the path of tags and classes that leads there, with numbers in class names
-made alike. The winning path then says for every page of the host where to
-start; from there a page is read as widely as its own text is spread.
+made alike. All text at the winning path is read; text elsewhere is read as
+well, unless most of the host's articles have it, as they have the site's name.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from html import unescape
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from rentlens.session import materialize
 from rentlens.sources.tables import read_table
 
 #: Comments, elements whose content is no text, tags, declarations, and a tag cut off at the end.
@@ -41,8 +44,6 @@ NEUTRAL_WORDS = frozenset(
     "post posts primary right secondary section site thread title top wrap wrapper".split())
 #: What readers wrote may well be longer than the main text.
 READERS_WORDS = frozenset("comment comments disqus reply replies respond".split())
-#: Blocks of so many characters are sentences: none of them is left out.
-SENTENCE = 40
 #: Elements that are never outside, whatever their names say.
 ALWAYS_READ = frozenset("html body main article".split())
 
@@ -50,20 +51,25 @@ ALWAYS_READ = frozenset("html body main article".split())
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages``.
 
-    Blocks of text are joined by line ends, with single spaces inside. All
-    sentences outside menus, notices and the like are read, also where an
-    article is split over several containers; short scraps elsewhere, such as a
-    site's name, are left out while they are a twentieth of the text at most. Where a
-    page lacks its host's agreed path, its own best container is read. Pages
-    without text (or null html) have an empty text; pages without a host, or
-    with null url, vote together.
+    Blocks of text are joined by line ends, with single spaces inside. All text
+    outside menus, notices and the like is read, also where an article is split
+    over several containers, but for what stands outside the main container on
+    more than half of a host's articles: that is the site's own. Where a page
+    lacks its host's agreed path, its own best container is read. Pages without
+    text (or null html) have an empty text; pages without a host, or with null
+    url, vote together.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
-    votes = pages.select(host.alias("host"), _best_path("html").alias("path")).filter("path <> ''")
+    votes = materialize(pages.select(host.alias("host"), _vote("html").alias("vote")).select("host", "vote.*").filter("path <> ''"))
     agreed = (votes.groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes"))
               .groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("agreed_path")))
-    rows = pages.select("page_id", "url", "html", host.alias("host")).join(agreed, "host", "left")
-    return rows.select("page_id", "url", _text_at("html", "agreed_path").alias("text")).withColumn(
+    articles = votes.groupBy("host").agg(F.countDistinct("article").alias("articles"))
+    common = (votes.select("host", "article", F.explode("elsewhere").alias("block")).groupBy("host", "block").agg(F.countDistinct("article").alias("held"))
+              .join(articles, "host").filter("held > 1 AND 2 * held > articles").groupBy("host").agg(F.collect_list("block").alias("site_blocks")))
+    # One short row per host: written, so that its size is known when pages are joined with it.
+    hosts = materialize(agreed.join(common, "host", "left"))
+    rows = pages.select("page_id", "url", "html", host.alias("host")).join(hosts, "host", "left")
+    return rows.select("page_id", "url", _text_at("html", "agreed_path", "site_blocks").alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
 
 
@@ -140,24 +146,17 @@ def best_path(found: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:
     return max(scores, key=lambda path: (scores[path], -len(path), path), default=())
 
 
-def widened(path: tuple[str, ...], found: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:
-    """The lowest container at or above ``path`` that leaves out no sentence, and a twentieth of the text at most."""
-    total = sum(len(text) for _, text in found)
-    while path:
-        left = [len(text) for place, text in found if place[:len(path)] != path]
-        if max(left, default=0) < SENTENCE and 20 * sum(left) <= total:
-            break
-        path = path[:-1]
-    return path
-
-
-def text_at(html: str | None, agreed: str | None) -> str:
+def text_at(html: str | None, agreed: str | None, site_blocks: Collection[int] = ()) -> str:
+    """The page's text at the agreed path, and elsewhere what isn't one of ``site_blocks``, by their hashes."""
     found = blocks(html or "")
     path = tuple((agreed or "").split("/"))
     if not any(place[:len(path)] == path for place, _ in found):
         path = best_path(found)
-    path = widened(path, found)
-    return "\n".join(text for place, text in found if place[:len(path)] == path)
+    return "\n".join(text for place, text in found if place[:len(path)] == path or _hash(text) not in site_blocks)
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> 1
 
 
 def _names(attributes: str) -> list[str]:
@@ -181,11 +180,22 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(re.sub(r"\d+", "0", name).replace("/", "").replace(".", "") for name in _names(attributes))])
 
 
-@F.pandas_udf(T.StringType())
-def _best_path(pages: pd.Series) -> pd.Series:
-    return pages.map(lambda html: "/".join(best_path(blocks(html or ""))))
+_VOTE = T.StructType([T.StructField("path", T.StringType()), T.StructField("article", T.LongType()), T.StructField("elsewhere", T.ArrayType(T.LongType()))])
+
+
+@F.pandas_udf(_VOTE)
+def _vote(pages: pd.Series) -> pd.DataFrame:
+    """A page's best container, a hash of the text there, and hashes of the blocks elsewhere."""
+    votes = []
+    for html in pages:
+        found = blocks(html or "")
+        path = best_path(found)
+        inside = "\n".join(text for place, text in found if place[:len(path)] == path)
+        votes.append(("/".join(path), _hash(inside), list({_hash(text) for place, text in found if place[:len(path)] != path})))
+    return pd.DataFrame(votes, columns=_VOTE.names)
 
 
 @F.pandas_udf(T.StringType())
-def _text_at(pages: pd.Series, paths: pd.Series) -> pd.Series:
-    return pd.Series([text_at(html, path) for html, path in zip(pages, paths)], dtype="object")
+def _text_at(pages: pd.Series, paths: pd.Series, site_blocks: pd.Series) -> pd.Series:
+    known = [() if blocks is None else set(blocks) for blocks in site_blocks]
+    return pd.Series([text_at(*row) for row in zip(pages, paths, known)], dtype="object")

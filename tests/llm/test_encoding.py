@@ -93,6 +93,18 @@ def test_main_text(spark):
     assert got == {1: text, 2: text, 3: "", 4: "plain"}
 
 
+def test_short_parts_of_an_article_are_read(spark):
+    page = ("<body><div>My site</div><article><h1>Headline {0}</h1><p class=by>By Ann</p><div class=body>" + "<p>A long sentence of article {0}, one of many.</p>" * 30
+            + "</div><div>The end {0}.</div></article><div>All rights reserved</div></body>")
+    rows = [(i, f"http://site.example/{i}", page.format(i)) for i in range(4)] + [(9, "http://site.example/0?again", page.format(0))]
+    rows[3] = (3, rows[3][1], rows[3][2].replace("By Ann", "By Bo"))
+    rows[2] = (2, rows[2][1], rows[2][2].replace("By Ann", "By Cy"))
+    got = {r.page_id: r.text.split("\n") for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i, by in ((0, "Ann"), (1, "Ann"), (2, "Cy"), (3, "Bo")):
+        assert got[i] == [f"Headline {i}", f"By {by}", *[f"A long sentence of article {i}, one of many."] * 30, f"The end {i}."]
+    assert got[9] == got[0]
+
+
 @pytest.mark.parametrize("page", [
     "<body class='no-sidebar'><nav>menu</nav><div>{}</div>",
     "<body class=sidebar><article class='post has-comments'>{}</article><div class='site-footer'>end</div>",
@@ -114,9 +126,10 @@ def test_articles_split_over_containers_are_read_whole(spark):
     pages = ["<div>My site</div><article><section id=intro>{}</section><section id=body>{}</section><section id=end>{}</section></article>",
              "<div class=post><div class=lead>{}</div><div class=body><p>{}<p>{}</div></div><div>2020</div>",
              "<article><section><div class=a>{}</div></section><section><div class=b>{}</div><div class=c><div>{}</div></div></section></article>"]
-    rows = [(10 * i + j, f"http://{i}.example/{j}", page.format(*parts)) for i, page in enumerate(pages) for j in range(3)]
+    rows = [(10 * i + j, f"http://{i}.example/{j}", page.format(*[f"{j}: {part}" for part in parts])) for i, page in enumerate(pages) for j in range(3)]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
-    assert len(got) == 9 and {r.text for r in got} == {"\n".join(part.strip() for part in parts)}
+    assert len(got) == 9
+    assert all(r.text == "\n".join(f"{r.page_id % 10}: {part.strip()}" for part in parts) for r in got)
 
 
 def test_surrogates(spark, documents):
