@@ -44,7 +44,7 @@ def audit(docs: DataFrame, least_docs: int = 30, top: int = 50) -> DataFrame:
     common = _term_counts(docs.select("lang", F.lit("").alias("source"), "text")).groupBy("lang", "term").agg(
         F.sum("count").alias("docs")).filter(F.col("docs") >= least_docs)
     terms = materialize(common.select("lang", "term", F.monotonically_increasing_id().alias("term_id")))
-    counts = materialize(_term_counts(docs, likely=_term_filter(terms)).join(terms, ["lang", "term"]).groupBy("lang", "source", "term_id", "term").agg(F.sum("count").alias("count")))
+    counts = materialize(_term_counts(docs, likely=_term_filter(terms)).join(terms.hint("shuffle_hash"), ["lang", "term"]).groupBy("lang", "source", "term_id", "term").agg(F.sum("count").alias("count")))
 
     langs = counts.groupBy("lang").agg(F.countDistinct("term_id").alias("n_terms"), F.sum("count").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
@@ -73,8 +73,8 @@ def _share(count: str, total: str) -> Column:
 
 
 def _telling_terms(counts: DataFrame, sources: DataFrame) -> DataFrame:
-    in_lang = counts.groupBy("lang", "term_id").agg(F.sum("count").alias("lang_count"))
-    shares = counts.join(in_lang, ["lang", "term_id"]).join(sources, ["lang", "source"]).select(
+    in_lang = F.sum("count").over(Window.partitionBy("lang", "term_id"))
+    shares = counts.withColumn("lang_count", in_lang).join(sources, ["lang", "source"]).select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
         (_share("count", "total") - _share("lang_count", "lang_total")).alias("value"))
     return shares.filter("value > 0")
