@@ -7,7 +7,7 @@ extraction, streams, writes) have no entry here; their tests use other means.
 
 from __future__ import annotations
 
-from rentlens.plans import property_jobs, quality_jobs, rate_jobs, report_jobs, risk_jobs, scoring_jobs, warehouse_jobs
+from rentlens.plans import market_jobs, message_jobs, property_jobs, quality_jobs, rate_jobs, report_jobs, risk_jobs, scoring_jobs, warehouse_jobs
 
 REFERENCE_SQL = {
     "listing_quality_gate": quality_jobs.QUALITY_GATE_SQL,
@@ -36,6 +36,10 @@ REFERENCE_SQL = {
     "scan_fact_table": warehouse_jobs.SCAN_FACT_TABLE_SQL,
     "load_dim_properties": property_jobs.DIM_PROPERTIES_SQL,
     "facts_with_dimensions": property_jobs.FACTS_WITH_DIMENSIONS_SQL,
+    "listing_versions": market_jobs.LISTING_VERSIONS_SQL,
+    "opportunity_alerts": market_jobs.OPPORTUNITY_ALERTS_SQL,
+    "group_adverts_by_home": market_jobs.ADVERTS_BY_HOME_SQL,
+    "publish_report": message_jobs.PUBLISH_REPORT_SQL,
 }
 
 # Statements for jobs with an open processing-instant column; compared on the other columns.

@@ -9,41 +9,49 @@ Structured Streaming file source reads in capped micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rentlens.functions.jsontext import is_json_object, utf8, with_decoded
 from rentlens.schemas import LISTING_FIELDS, LISTING_SCHEMA, RATE_FIELDS, RATE_SCHEMA, RISK_FIELDS, RISK_SCHEMA
+from rentlens.session import materialize
+from rentlens.sources.fs import path_exists
 
 LISTINGS_TOPIC = "raw-listings"
 RISKS_TOPIC = "georisks"
 RATES_TOPIC = "rates"
 TOPICS = [LISTINGS_TOPIC, RISKS_TOPIC, RATES_TOPIC]
+LISTING_PARTITIONS = 3
 
 # The producer's delivery settings: every in-sync replica acknowledges, 3 retries.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3"}
+MAX_MESSAGE_BYTES = 1 << 20  # a broker's default limit; larger messages can never be sent
 
 
-def to_messages(df: DataFrame, topic: str, fields: list[str], key_field: str | None = None) -> DataFrame:
+def to_messages(df: DataFrame, topic: str, fields: list[str], key_field: str | None = None,
+                headers: dict[str, Column] | None = None) -> DataFrame:
     """One message per row: a JSON object of ``fields`` (nulls written as JSON null), optionally keyed.
 
-    An empty or null key field gives a null key.
+    An empty or null key field gives a null key. With ``headers``, messages get
+    a column of that name, as the Kafka sink takes it.
     """
     value = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
     key = F.encode(F.nullif(F.col(key_field), F.lit("")), "UTF-8") if key_field else F.lit(None).cast("binary")
-    return df.select(F.lit(topic).alias("topic"), key.alias("key"), F.encode(value, "UTF-8").alias("value"))
+    extra = [F.array(*[F.struct(F.lit(name).alias("key"), F.encode(text.cast("string"), "UTF-8").alias("value"))
+                       for name, text in headers.items()]).alias("headers")] if headers else []
+    return df.select(F.lit(topic).alias("topic"), key.alias("key"), F.encode(value, "UTF-8").alias("value"), *extra)
 
 
-def listing_messages(listings: DataFrame) -> DataFrame:
-    return to_messages(listings, LISTINGS_TOPIC, LISTING_FIELDS, key_field="code_insee")
+def listing_messages(listings: DataFrame, headers: dict[str, Column] | None = None) -> DataFrame:
+    return to_messages(listings, LISTINGS_TOPIC, LISTING_FIELDS, key_field="code_insee", headers=headers)
 
 
-def risk_messages(risks: DataFrame) -> DataFrame:
-    return to_messages(risks, RISKS_TOPIC, RISK_FIELDS, key_field="code_insee")
+def risk_messages(risks: DataFrame, headers: dict[str, Column] | None = None) -> DataFrame:
+    return to_messages(risks, RISKS_TOPIC, RISK_FIELDS, key_field="code_insee", headers=headers)
 
 
-def rate_messages(rates: DataFrame) -> DataFrame:
-    return to_messages(rates, RATES_TOPIC, RATE_FIELDS)
+def rate_messages(rates: DataFrame, headers: dict[str, Column] | None = None) -> DataFrame:
+    return to_messages(rates, RATES_TOPIC, RATE_FIELDS, headers=headers)
 
 
 def publish(messages: DataFrame, bootstrap_servers: str, options: dict[str, str] | None = None) -> dict[str, int]:
@@ -85,6 +93,30 @@ def write_topic_log(messages: DataFrame, folder: str, records_per_file: int = 10
      .write.mode("append").option("maxRecordsPerFile", records_per_file).parquet(folder))
 
 
+def send_to_log(messages: DataFrame, folder: str, max_bytes: int = MAX_MESSAGE_BYTES) -> None:
+    """Append new messages to the topic log behind those it has; messages over ``max_bytes`` are left out and stop no other.
+
+    Keyed messages of the listings topic are spread over its three partitions,
+    as a broker would. Columns beyond those of a message, such as ``headers``,
+    are kept.
+    """
+    spark = messages.sparkSession
+    behind = 0
+    if path_exists(spark, folder):
+        behind = (spark.read.parquet(folder).agg(F.max("offset")).first()[0] or 0) + 1
+    size = F.length("value") + F.coalesce(F.length("key"), F.lit(0))
+    partition = F.when(F.col("topic") == LISTINGS_TOPIC, F.pmod(F.xxhash64("key"), F.lit(LISTING_PARTITIONS))).otherwise(0)
+    placed = messages.filter(size <= max_bytes).withColumns({
+        "partition": partition.cast("int"), "offset": F.monotonically_increasing_id() + behind, "timestamp": F.current_timestamp()})
+    # Offsets are given once: sorting samples its input, which would give them again.
+    write_topic_log(materialize(placed), folder)
+
+
+def header(name: str) -> Column:
+    """The text of a message's header, null if it has none of that name."""
+    return F.get(F.filter("headers", lambda h: h["key"] == name), 0)["value"].cast("string")
+
+
 def decode_listings(messages: DataFrame) -> DataFrame:
     """Typed listing rows of the listings topic; broken values give all-null fields.
 
