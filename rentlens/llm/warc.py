@@ -36,29 +36,44 @@ def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """(page_id, record): every record of the archive as its exact WARC bytes; a revisit has no block."""
-    headers, payloads = spark.read.parquet(f"{folder}/headers"), spark.read.parquet(f"{folder}/payloads")
-    response = F.contains(F.col("header").cast("string"), F.lit(f"WARC-Type: response{CRLF}"))
-    end = F.lit(CRLF * 2).cast("binary")
-    block = F.when(response, F.col("payload")).otherwise(F.lit("").cast("binary"))
-    return headers.join(payloads, "digest").select("page_id", "payload", F.concat("header", block, end).alias("record"))
+    responses, revisits = _responses(spark, folder), _headers(spark, folder).filter("not response")
+    blocks = responses.select("page_id", "header", "payload").unionByName(
+        revisits.select("page_id", "header", F.lit("").cast("binary").alias("payload")))
+    return blocks.select("page_id", F.concat("header", "payload", F.lit(CRLF * 2).cast("binary")).alias("record"))
 
 
 def archive_index(spark: SparkSession, folder: str) -> DataFrame:
     """What the records say: page_id, payload_bytes, payload_digest, record_type and refers_to.
 
-    A payload that doesn't match the digest in its record's header stops the job.
+    Size and digest are those of the payload as read back, once for each
+    response; revisits take them from there, so a payload that very many pages
+    share is not copied for them. A payload that doesn't match the digest in
+    its record's header stops the job.
     """
-    text = F.decode("record", "ISO-8859-1")
-    header = F.substring_index(text, CRLF * 2, 1)
-    field = lambda name: F.regexp_extract("header", rf"\r\n{name}: ([^\r]*)", 1)
-    digest = _base32_sha1(F.col("payload"))
-    read = read_records(spark, folder).select("page_id", header.alias("header"), F.octet_length("payload").cast("long").alias("payload_bytes"),
-                                              digest.alias("found_digest"))
+    found = [F.octet_length("payload").cast("long").alias("payload_bytes"), _base32_sha1(F.col("payload")).alias("found_digest")]
+    responses = materialize(_responses(spark, folder).select("page_id", "digest", "header", *found))
+    stored = responses.groupBy("digest").agg(F.first("payload_bytes").alias("payload_bytes"), F.first("found_digest").alias("found_digest"))
+    revisits = _headers(spark, folder).filter("not response").drop("response").join(stored, "digest")
+    field = lambda name: F.regexp_extract(F.decode("header", "ISO-8859-1"), rf"\r\n{name}: ([^\r]*)", 1)
     checked = F.when(F.col("found_digest") == F.substring(field("WARC-Payload-Digest"), 6, 32), F.col("found_digest")).otherwise(
         F.raise_error(F.concat(F.lit("payload and digest differ in record "), field("WARC-Record-ID"))))
     refers_to = F.regexp_extract(field("WARC-Refers-To"), r"page:(-?\d+)>", 1)
-    return read.select("page_id", "payload_bytes", checked.alias("payload_digest"), field("WARC-Type").alias("record_type"),
-                       F.when(refers_to != "", refers_to.cast("long")).alias("refers_to"))
+    return responses.unionByName(revisits).select(
+        "page_id", "payload_bytes", checked.alias("payload_digest"), field("WARC-Type").alias("record_type"),
+        F.when(refers_to != "", refers_to.cast("long")).alias("refers_to"))
+
+
+def _headers(spark: SparkSession, folder: str) -> DataFrame:
+    response = F.contains(F.decode("header", "ISO-8859-1"), F.lit(f"WARC-Type: response{CRLF}"))
+    return spark.read.parquet(f"{folder}/headers").withColumn("response", response)
+
+
+def _responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Headers of the response records with their payloads. A payload that has changed in storage stops the job."""
+    intact = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(
+        F.raise_error(F.concat(F.lit("stored payload differs from its digest "), "digest")).cast("binary"))
+    payloads = spark.read.parquet(f"{folder}/payloads").select("digest", intact.alias("payload"))
+    return _headers(spark, folder).filter("response").drop("response").join(payloads, "digest")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,8 +98,9 @@ def _header() -> Column:
     refers_to = F.when(F.col("revisit"), F.concat(
         line("WARC-Refers-To", record(F.col("first_id"))),
         line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")))).otherwise("")
+    written = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     length = F.when(F.col("revisit"), F.lit(0)).otherwise(F.col("n_bytes")).cast("string")
     return F.concat(
-        F.lit(f"WARC/1.1{CRLF}"), line("WARC-Type", kind), line("WARC-Record-ID", record(F.col("page_id"))),
+        F.lit(f"WARC/1.1{CRLF}"), line("WARC-Type", kind), line("WARC-Record-ID", record(F.col("page_id"))), line("WARC-Date", written),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", " ")), line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), _base32_sha1(F.col("payload")))),
         refers_to, line("Content-Type", F.lit("text/html; charset=utf-8")), line("Content-Length", length), F.lit(CRLF))

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 from hypothesis import given, strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rentlens.llm import fingerprints, simple8b
@@ -81,6 +82,31 @@ def test_archive_gives_back_every_record(spark, scratch):
         assert got[page_id].payload_bytes == len(payload)
     record = bytes(read_records(spark, f"{scratch}/warc").filter("page_id = 5").first().record)
     assert record.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and record.endswith(b"Content-Length: 1\r\n\r\nx\r\n\r\n")
+    assert re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", record)
+    revisit = bytes(read_records(spark, f"{scratch}/warc").filter("page_id = 2").first().record)
+    assert b"WARC-Type: revisit\r\n" in revisit and revisit.endswith(b"Content-Length: 0\r\n\r\n\r\n\r\n")
+
+
+def test_archive_index_equals_a_plain_pass_over_all_pages(spark, data_root, scratch):
+    pages = spark.read.parquet(f"{data_root}/sf0.001/pages.parquet")
+    pages = pages.unionByName(pages.limit(40).withColumn("page_id", F.col("page_id") + 1_000_000))
+    write_archive(pages, f"{scratch}/warc_pages")
+    first, want = {}, set()
+    for row in sorted(pages.collect(), key=lambda r: r.page_id):
+        payload = (row.html or "").encode()
+        known = first.setdefault(payload, row.page_id)
+        want.add((row.page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+                  *(("response", None) if known == row.page_id else ("revisit", known))))
+    assert {tuple(r) for r in archive_index(spark, f"{scratch}/warc_pages").collect()} == want
+
+
+def test_a_payload_changed_in_storage_is_noticed(spark, scratch):
+    whole, damaged = f"{scratch}/warc_whole", f"{scratch}/warc_damaged"
+    write_archive(spark.createDataFrame([(1, "http://a/1", "text")], "page_id long, url string, html string"), whole)
+    spark.read.parquet(f"{whole}/headers").write.parquet(f"{damaged}/headers")
+    spark.read.parquet(f"{whole}/payloads").withColumn("payload", F.lit("tex_").cast("binary")).write.parquet(f"{damaged}/payloads")
+    with pytest.raises(Exception, match="stored payload differs"):
+        read_records(spark, damaged).collect()
 
 
 def test_main_text(spark):
