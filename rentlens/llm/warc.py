@@ -25,13 +25,15 @@ def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
     is the response only where no other row has its payload.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    entries = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload")).select(
-        "*", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").cast("long").alias("n_bytes"))
-    first = materialize(entries.filter(F.col("n_bytes") >= min_bytes).groupBy("digest").agg(F.min("page_id").alias("first_id")))
+    stored = pages.select(F.sha2(payload, 256).alias("digest"), payload.alias("payload"))
+    stored.dropDuplicates(["digest"]).write.parquet(f"{folder}/payloads")
+    entries = materialize(pages.select(
+        "page_id", F.coalesce("url", F.lit("")).alias("url"), F.sha2(payload, 256).alias("digest"), _base32_sha1(payload).alias("sha1"),
+        F.octet_length(payload).cast("long").alias("n_bytes")))
+    first = entries.filter(F.col("n_bytes") >= min_bytes).groupBy("digest").agg(F.min("page_id").alias("first_id"))
     revisit = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
-    entries = entries.join(first, "digest", "left").withColumn("revisit", revisit)
-    entries.filter("not revisit").select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{folder}/payloads")
-    entries.select("page_id", "digest", _header().cast("binary").alias("header")).write.parquet(f"{folder}/headers")
+    headers = entries.join(first, "digest", "left").withColumn("revisit", revisit)
+    headers.select("page_id", "digest", _header().cast("binary").alias("header")).write.parquet(f"{folder}/headers")
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,5 +104,5 @@ def _header() -> Column:
     length = F.when(F.col("revisit"), F.lit(0)).otherwise(F.col("n_bytes")).cast("string")
     return F.concat(
         F.lit(f"WARC/1.1{CRLF}"), line("WARC-Type", kind), line("WARC-Record-ID", record(F.col("page_id"))), line("WARC-Date", written),
-        line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", " ")), line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), _base32_sha1(F.col("payload")))),
+        line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", " ")), line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
         refers_to, line("Content-Type", F.lit("text/html; charset=utf-8")), line("Content-Length", length), F.lit(CRLF))
