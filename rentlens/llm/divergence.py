@@ -68,13 +68,18 @@ def _ranked(rows: DataFrame) -> DataFrame:
 
 
 def _share(count: str, total: str) -> Column:
-    """Smoothed share in billionths, from 1 up; decimals keep the product exact."""
-    return F.expr(f"1 + (CAST(1000000000 AS DECIMAL(10,0)) * ({count} + {SMOOTHING})) div ({total} + {SMOOTHING} * n_terms)")
+    """Smoothed share in billionths, from 1 up, three digits at a time as in ``shares``."""
+    divide = lambda a, b: F.call_function("div", a, b)
+    size, rest = F.col(total) + SMOOTHING * F.col("n_terms"), F.col(count) + SMOOTHING
+    whole, rest = divide(rest, size), rest % size
+    for _ in range(3):
+        whole, rest = whole * 1000 + divide(rest * 1000, size), rest * 1000 % size
+    return whole + 1
 
 
 def _telling_terms(counts: DataFrame, sources: DataFrame) -> DataFrame:
-    in_lang = F.sum("count").over(Window.partitionBy("lang", "term_id"))
-    shares = counts.withColumn("lang_count", in_lang).join(sources, ["lang", "source"]).select(
+    in_lang = counts.groupBy("lang", "term_id").agg(F.sum("count").alias("lang_count"))
+    shares = counts.join(in_lang, ["lang", "term_id"]).join(sources, ["lang", "source"]).select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
         (_share("count", "total") - _share("lang_count", "lang_total")).alias("value"))
     return shares.filter("value > 0")
