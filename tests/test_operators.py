@@ -203,6 +203,25 @@ def test_staging_replaces_one_batch(spark, scratch):
     assert counts == {"batch_20250101_010000": (1, 1, False), "batch_20250101_020000": (1, 0, True)}
 
 
+def test_staged_files_follow_batches_not_feed_partitions(spark, scratch, monkeypatch):
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LISTING_SCHEMA.fields)
+    rows = [(dt.datetime(2025, 1, 1, 1 + i % 2), str(i)) + (None,) * 9 for i in range(64)]
+    listings = spark.createDataFrame(rows, f"batch_ts timestamp_ntz, {fields}").repartition(16)
+    risks = spark.createDataFrame([], "code_insee string, risque_inondation boolean, risque_industriel boolean, "
+                                      "risque_sismique int, collected_at timestamp_ntz")
+    rates = spark.createDataFrame([], "batch_ts timestamp_ntz, date_valeur string, taux_euribor_3m double, "
+                                      "taux_nominal_20ans double, taux_usure double")
+
+    def listing_files(root):
+        staging.stage_batches(listings, risks, rates, listings.select("batch_ts"), root)
+        assert {r.n_listings for r in staging.staged_counts(spark, root).collect()} == {32}
+        return len(staging.read_staged(spark, root).filter(F.col("input") == "listings").select(F.input_file_name()).distinct().collect())
+
+    assert listing_files(f"{scratch}/staged_small") == 2
+    monkeypatch.setattr(staging, "LISTINGS_PER_FILE", 8)
+    assert 2 < listing_files(f"{scratch}/staged_large") <= 8
+
+
 def test_strict_batch_inputs_raise_on_first_bad_batch(spark):
     import pytest
 
