@@ -107,7 +107,8 @@ def phrases(stretches: list[tuple[bytes, int, int]], length: int, anchor: int) -
 
     The anchor of a string is its part of ``anchor`` bytes with the lowest hash,
     the first on a tie. Neighbouring strings with one anchor form a phrase. The
-    low 16 bits of ``phrase`` are the number of its strings.
+    low 16 bits of ``phrase`` are the number of its strings, the others a hash;
+    they are 0 where the anchor is the whole string and says it all.
     """
     data = np.frombuffer(b"".join(s[0] for s in stretches), np.uint8)
     sizes = np.array([len(s[0]) for s in stretches])
@@ -125,7 +126,9 @@ def phrases(stretches: list[tuple[bytes, int, int]], length: int, anchor: int) -
     anchored = (lowest[at] & mask).astype(np.int64)
     first = np.flatnonzero(np.append(True, (anchored[1:] != anchored[:-1]) | (of[1:] != of[:-1])))
     last = np.append(first[1:], len(of)) - 1
-    phrase = mix(full[at[first]] + mix(full[at[last]])) & ~np.uint64(0xFFFF) | (last - first + 1).astype(np.uint64)
+    phrase = (last - first + 1).astype(np.uint64)
+    if anchor < length:
+        phrase |= mix(full[at[first]] + mix(full[at[last]])) & ~np.uint64(0xFFFF)
     doc, spot = (np.array([s[i] for s in stretches], np.int64)[of[first]] for i in (1, 2))
     return short[anchored[first]].view(np.int64), phrase.view(np.int64), doc, spot + offset[first]
 

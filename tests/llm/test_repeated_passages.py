@@ -59,3 +59,8 @@ def test_removal_in_whole_table(spark, odd):
     rows = [(r.doc_id, (r.text or "").encode()) for r in ordered.collect()]
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(ordered).collect()}
     assert got == {doc_id: wanted for (doc_id, _), wanted in zip(rows, expected([t for _, t in rows], 100))}
+
+
+def test_strings_compared_one_by_one_carry_a_single_hash():
+    anchor, phrase, doc, spot = repeated_passages.phrases([(b"made up for this test, made up", 1, 0)], 7, 7)
+    assert len(set(anchor.tolist())) == 23 and set(phrase.tolist()) == {1} and spot.tolist() == list(range(24))
