@@ -30,6 +30,8 @@ from rentlens.sources.tables import read_table
 #: Bins in which a set's hashes are counted: a few for every set in a table, more for those that may be linked.
 PROFILE, FINE_PROFILE = 64, 1024
 BATCH_ROWS, BATCH_BYTES = 10_000, 8 << 20
+#: Low bits of a hash that tell which rows a join may need.
+FILTER_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -299,6 +301,23 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[
         yield rest, [0, len(rest)]
 
 
+def possibly_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` isn't in ``wanted``, a frame of one column of 64-bit hashes.
+
+    Filters large rows before a join that would shuffle them. Every task gets
+    one bit per value of the hash's low bits, 2 MB in all whatever the size of
+    ``wanted``; rows that share these bits with a wanted one pass too.
+    """
+    low_bits = lambda name: F.col(name).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    found = low_bits(wanted.columns[0])
+    sets = wanted.groupBy(F.bitmap_bucket_number(found).alias("filter_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(found)).alias("filter_bits"))
+    place = F.bitmap_bit_position(low_bits(key))
+    byte = F.conv(F.hex(F.substring("filter_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    joined = rows.join(F.broadcast(sets), F.bitmap_bucket_number(low_bits(key)) == F.col("filter_bucket"))
+    return joined.filter(F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1).select(*[rows[f"`{c}`"] for c in rows.columns])
+
+
 def _full_sets(keyed: DataFrame, sets: DataFrame, pairs: DataFrame, likeness: Likeness, loaded: DataFrame | None = None) -> DataFrame:
     """(set_key, n_shingles, profile, shingles) of the sets in ``pairs`` that aren't yet ``loaded``, read again from one text of each."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
@@ -307,6 +326,7 @@ def _full_sets(keyed: DataFrame, sets: DataFrame, pairs: DataFrame, likeness: Li
     text = F.min(F.struct("doc_id", "text_key")).alias("of")
     chosen = materialize(sets.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(text).select(
         "set_key", F.col("of.doc_id").alias("of_id"), F.col("of.text_key").alias("of_text")))
+    keyed = possibly_among(keyed, "text_key", chosen.select("of_text"))
     texts = keyed.join(chosen, keyed["doc_id"].eqNullSafe(chosen["of_id"]) & (keyed["text_key"] == chosen["of_text"])).select("set_key", "text")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,8 +4,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from rentlens.llm.near_duplicates import Likeness, find_groups, keep_one_of_each
+from rentlens.llm.near_duplicates import Likeness, find_groups, keep_one_of_each, possibly_among
 from rentlens.llm.repeated_lines import drop_repeated_lines, without_repeated_lines
 
 
@@ -75,3 +76,11 @@ def test_lines_stay_in_their_last_document_only(spark, documents):
 def test_repeated_rows_count_as_one_document(spark, documents):
     line = "This notice is long enough to be looked at."
     assert {r.n_dropped for r in drop_repeated_lines(documents([(1, line)] * 6)).collect()} == {0}
+
+
+def test_rows_that_no_join_needs_are_left_out_before_it(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("text_key"))
+    left = possibly_among(rows, "text_key", rows.filter("doc_id % 50 = 0").select(F.col("text_key").alias("wanted")))
+    assert left.columns == rows.columns
+    assert left.filter("doc_id % 50 = 0").count() == 400 and left.count() < 440
+    assert possibly_among(rows, "text_key", rows.select("text_key").limit(0)).count() == 0
