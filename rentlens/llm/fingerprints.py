@@ -8,10 +8,12 @@ texts are, how much of one the other contains, and how many shingles each has.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from rentlens.llm.shingles import shingle_set
@@ -74,14 +76,28 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     Takes (doc_id, text, edited, next_text) and returns doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next.
     Null texts count as empty. Rows keep their ids, also null or repeated ones.
+    All texts of a row are read in one pass, one at a time, so a worker holds no
+    more than the batch it was sent.
     """
     text, edited, following = (F.coalesce(c, F.lit("")) for c in ("text", "edited", "next_text"))
-    prints = docs.select("doc_id", F.char_length(text).cast("long").alias("n_chars"), F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
-                         fingerprint(text).alias("fingerprint"), fingerprint(edited).alias("edited_fingerprint"),
-                         fingerprint(following).alias("next_fingerprint"))
-    return prints.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-                         likeness("fingerprint", "next_fingerprint").alias("near_next"))
+    texts = docs.select("doc_id", F.char_length(text).cast("long").alias("n_chars"), F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
+                        text.alias("text"), edited.alias("edited"), following.alias("next_text"))
+    made = T.StructType.fromDDL("fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+    return texts.mapInArrow(_compared, T.StructType([*texts.schema.fields[:3], *made.fields]))
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Neighbours mostly follow each other, so the next text's sketch is that of the next row.
+    known = lru_cache(maxsize=2)(sketch)
+    for batch in batches:
+        rows = []
+        for text, edited, following in zip(*(batch.column(name) for name in ("text", "edited", "next_text"))):
+            own, changed, neighbour = known(text.as_py()), sketch(edited.as_py()), known(following.as_py())
+            rows.append((to_text(own), to_text(changed), resemblance(own, changed), resemblance(own, neighbour)))
+        prints = [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.string(), pa.string(), pa.float64(), pa.float64()))]
+        if rows:
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *prints],
+                                             names=[*batch.schema.names[:3], "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
 
 @F.pandas_udf(T.StringType())

@@ -71,6 +71,17 @@ def test_fingerprints_estimate_likeness():
     assert fingerprints.resemblance(fingerprints.sketch(None), fingerprints.sketch("")) == 1.0
 
 
+def test_versions_are_compared_in_one_pass(spark, capsys):
+    rows = [(1, "a b c d e f", "a b c d e x", "other words"), (2, None, "", None)]
+    found = fingerprints.compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited string, next_text string"))
+    found.explain()
+    assert capsys.readouterr().out.count("Arrow") == 1
+    first, second = found.orderBy("doc_id").collect()
+    assert (first.n_chars, first.near_edited, first.near_next) == (11, 1 / 3, 0.0)
+    assert first.fingerprint == fingerprints.to_text(fingerprints.sketch(rows[0][1])) != first.edited_fingerprint
+    assert (second.n_chars, second.fingerprint, second.near_edited, second.near_next) == (0, "", 1.0, 1.0)
+
+
 def test_archive_gives_back_every_record(spark, scratch):
     pages = [(1, "http://a/1", "<p>é</p>"), (2, "http://a/2", "<p>é</p>"), (3, None, None), (4, "http://a/4", ""), (5, "http://b", "x")]
     write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/warc")
