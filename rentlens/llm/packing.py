@@ -90,8 +90,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096
         sequence = TaskContext.get().partitionId() << 40
         group, size = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(tokenizer(tokenizer_path).encode(text.as_py() or ""), np.uint32(end_id))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer(tokenizer_path).encode_all(batch.column(1))):
+                ids = np.append(ids, np.uint32(end_id))
                 group.append((doc_id, ids))
                 size += len(ids)
                 if size >= GROUP_IDS:

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import os
-import re
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 from unicodedata import normalize
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-#: White space that isn't single, or stands at an end: such texts are not cut into words.
-_UNEVEN = re.compile(r"\s\s|^\s|\s$")
 #: Marks that end a word; they are encoded apart from the letters before them.
 _PUNCTUATION = ",.;:!?"
-_MOST_PIECES = 1_000_000
+#: The first character past the Latin letters, whose classes and lower case are the same in every version of Unicode.
+_AFTER_LATIN = "\u0250"
+#: Words remembered at most, and bytes of text whose words are looked up together.
+_MOST_PIECES, _TEXT_BYTES = 1_000_000, 8 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,36 +33,79 @@ class WordwiseTokenizer(dict):
 
     Byte-pair tokenizers that split texts at white space and at the end of
     letters give a word, with the single space before it, the same ids wherever
-    it stands, so the result equals that of encoding the text at once.
+    it stands, so the result equals that of encoding the text at once. Ids are
+    kept as the bytes of unsigned 32-bit integers, which join quickly.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, piece: str) -> list[int]:
-        line, end, rest = piece.partition("\n")
+        self._model = self._tokenizer.model
+        self._bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        # What reaches the merges of a word: all of it with a sign for the space, or its lower-case letters alone.
+        normalizer = self._tokenizer.normalizer
+        shaped = self._tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(" Ab") if normalizer else " Ab")
+        self._space, self._lower = {"\u0120Ab": ("\u0120", False), "ab": ("", True)}.get("|".join(part for part, _ in shaped), (None, False))
+
+    def __missing__(self, piece: str) -> bytes:
         stem = piece.rstrip(_PUNCTUATION)
-        if end and piece != end:
-            ids = [*(self[line] if line else ()), *self[end], *(self[rest] if rest else ())]
-        elif stem != piece and _ends_in_letter(stem):
+        if stem != piece and _ends_in_letter(stem):
             ids = self[stem] + self[piece[len(stem):]]
         else:
-            ids = self._encode(piece)
+            ids = array("I", self._encode_word(piece)).tobytes()
         self[piece] = ids
         return ids
 
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _encode_word(self, piece: str) -> list[int]:
+        """Ids of a piece; a word of Latin letters is one unit to the tokenizer and goes straight to its merges."""
+        word = piece[1:] if piece[:1] == " " else piece
+        letters = word.lower() if self._lower else word
+        if self._space is None or not letters.isalpha() or not (word.isascii() or max(word) < _AFTER_LATIN):
+            return self._encode(piece)
+        if not word.isascii():
+            letters = self._bytes.pre_tokenize_str(letters)[0][0]
+        return [token.id for token in self._model.tokenize(letters if word is piece else self._space + letters)]
+
     def encode(self, text: str) -> np.ndarray:
-        if _UNEVEN.search(text):
-            return np.array(self._encode(text), np.uint32)
+        return next(self.encode_all(pa.array([text], pa.string())))
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, in order; null counts as empty. Each different word of some megabytes of text is looked up once."""
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // _TEXT_BYTES, prepend=0, append=0)[:-1])
+        for start, end in pairwise(np.unique([0, *cuts, len(texts)]).tolist()):
+            yield from self._encode_some(pc.fill_null(texts.slice(start, end - start), ""))
+
+    def _encode_some(self, texts: pa.Array) -> Iterator[np.ndarray]:
         if len(self) > _MOST_PIECES:
             self.clear()
-        first, *words = text.split(" ")
-        pieces = [first, *[" " + word for word in words]]
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, pieces)), np.uint32)
+        uneven = [not _evenly_spaced(text) for text in texts.to_pylist()]
+        words = pc.split_pattern(pc.replace_substring(pc.if_else(pa.array(uneven), "", texts), "\n", " \n "), " ")
+        edges, coded = words.offsets.to_numpy(), words.flatten().dictionary_encode()
+        code, known = coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # Line ends and what follows them, or begins a text, have no space before them.
+        line_end = code == (known.index("\n") if "\n" in known else -1)
+        bare = line_end | np.append(True, line_end[:-1])
+        bare[edges[:-1]] = True
+        code = 2 * code.astype(np.int64) + bare
+        used = np.zeros(2 * len(known), bool)
+        used[code] = True
+        ids = [self[known[c >> 1] if c & 1 else " " + known[c >> 1]] for c in np.flatnonzero(used).tolist()]
+        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
+        table = pa.LargeListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), np.uint32)))
+        taken = table.take(pa.array((np.cumsum(used) - 1)[code]))
+        found, edges = taken.flatten().to_numpy(), taken.offsets.to_numpy()[edges]
+        for i, whole in enumerate(uneven):
+            yield np.array(self._encode(texts[i].as_py()), np.uint32) if whole else found[edges[i]:edges[i + 1]]
+
+
+def _evenly_spaced(text: str) -> bool:
+    """Whether all white space is single and stands between words; other texts are not cut into words."""
+    words = text.split()
+    return len(text) - sum(map(len, words)) == len(words) - 1
 
 
 def _ends_in_letter(word: str) -> bool:

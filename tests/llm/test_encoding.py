@@ -37,6 +37,14 @@ def test_wordwise_ids_equal_those_of_the_whole_text(name):
         assert wordwise.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_skip_the_splitting_of_texts(name, monkeypatch):
+    whole, wordwise = Tokenizer.from_file(tokenizer_file(name)), WordwiseTokenizer(tokenizer_file(name))
+    text = "Words of Latin lettérs go\nstraight to the merges, Words too."
+    monkeypatch.setattr(wordwise, "_encode", lambda piece: whole.encode(piece, add_special_tokens=False).ids if len(piece) == 1 else pytest.fail(piece))
+    assert wordwise.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_keep_every_id_in_order(spark, documents, scratch):
     path, rows = tokenizer_file("byte_bpe_50k.json"), list(enumerate(TEXTS))
     write_token_files(documents(rows[::-1]), f"{scratch}/tokens", path, end_id=0)
