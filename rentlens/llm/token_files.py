@@ -37,9 +37,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block, rows, size = TaskContext.get().partitionId(), 0, [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(tokenizer(tokenizer_path).encode(text.as_py() or ""), np.uint32(end_id))
-                rows.append((doc_id, len(ids), *simple8b.encode(ids)))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer(tokenizer_path).encode_all(batch.column(1))):
+                ids = np.append(ids, np.uint32(end_id))
+                rows.append((doc_id, ids))
                 size += len(ids)
                 if size >= BLOCK_IDS:
                     yield _block(part, block, rows)
@@ -80,15 +80,18 @@ def block_documents(block: dict) -> Iterator[tuple[int, np.ndarray]]:
     """(doc_id, ids) of every document in one row of a token-id file."""
     words = np.frombuffer(block["words"], "<u8")
     documents, positions, escaped = (np.array(block[c], np.int64) for c in ("escape_documents", "escape_positions", "escaped"))
-    start = 0
-    for i, (doc_id, count, end) in enumerate(zip(block["doc_ids"], block["n_tokens"], block["word_ends"])):
-        own = documents == i
-        yield doc_id, simple8b.decode(words[start:end], count, positions[own], escaped[own].view(np.uint64))
-        start = end
+    # Each document begins with a word of its own, so all words are decoded together and the slots it left free are passed over.
+    slots = np.cumsum(simple8b.COUNTS[(words >> np.uint64(60)).astype(np.int64)])
+    starts = np.append(0, slots)[[0, *block["word_ends"][:-1]]]
+    values = simple8b.decode(words, int(slots[-1]), starts[documents] + positions, escaped.view(np.uint64))
+    for doc_id, count, start in zip(block["doc_ids"], block["n_tokens"], starts.tolist()):
+        yield doc_id, values[start:start + count]
 
 
 def _block(part: int, block: int, rows: list[tuple]) -> pa.RecordBatch:
-    doc_ids, counts, words, positions, escaped = zip(*rows)
+    doc_ids, ids = zip(*rows)
+    counts = [len(of_document) for of_document in ids]
+    words, positions, escaped = zip(*simple8b.encode_all(ids))
     documents = np.repeat(np.arange(len(rows)), [len(p) for p in positions])
     row = (part, block, doc_ids, counts, np.cumsum([len(w) for w in words]), np.concatenate(words).astype("<u8").tobytes(),
            documents, np.concatenate(positions), np.concatenate(escaped).view(np.int64))
