@@ -2,10 +2,13 @@
 
 import base64
 import hashlib
+import itertools
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, strategies as st
 from pyspark.sql import functions as F
@@ -45,6 +48,30 @@ def test_plain_words_skip_the_splitting_of_texts(name, monkeypatch):
     assert wordwise.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_remembered_words_give_the_same_ids(name):
+    whole, wordwise = Tokenizer.from_file(tokenizer_file(name)), WordwiseTokenizer(tokenizer_file(name))
+    texts = ["mots, été*** Àé\u00ad ïà.&&& x<|endoftext|>. don't#", "été mots.%%% ,$$$ mots été*** 12*", None, "new,\nmots, Àé$ ïà"]
+    for lot in (texts, texts[::-1], texts[:1]):
+        for text, ids in zip(lot, wordwise.encode_all(pa.array(lot)), strict=True):
+            assert ids.tolist() == whole.encode(text or "", add_special_tokens=False).ids
+
+
+def test_remembered_words_take_little_memory():
+    wordwise = WordwiseTokenizer(tokenizer_file("word_bpe_49k.json"))
+    wordwise.encode("The first text")
+    # Words made up for the test: all different, of four letters each.
+    words = ["".join(letters) for letters in itertools.product("abcdefghijklmn", repeat=4)]
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        wordwise.encode(" ".join(words))
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 60 * len(words)
+
+
 def test_token_files_keep_every_id_in_order(spark, documents, scratch):
     path, rows = tokenizer_file("byte_bpe_50k.json"), list(enumerate(TEXTS))
     write_token_files(documents(rows[::-1]), f"{scratch}/tokens", path, end_id=0)
